@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "mezze", shuffle_partitions: int | None = None):
+def build_session(
+    master: str | None = None,
+    app_name: str = "mezze",
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+):
     """A session with the settings every job here assumes: UTC, adaptive execution, no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -21,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "mezze", shuffle_pa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -33,11 +42,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or stage intermediate tables write below it, so an
     executor lost mid-job never takes the only copy of a stage with it.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
+        # A single-machine session has no shared storage to name; its own scratch folder serves.
+        path = tempfile.mkdtemp(prefix="mezze-checkpoints-", dir="/tmp")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else path.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

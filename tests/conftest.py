@@ -16,10 +16,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="mezze-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[8]",
+        app_name="mezze-tests",
+        shuffle_partitions=8,
+        checkpoint_dir=tempfile.mkdtemp(prefix="mezze-ckpt-", dir="/tmp"),
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mezze-ckpt-", dir="/tmp"))
     yield session
     session.stop()
 
