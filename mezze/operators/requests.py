@@ -28,8 +28,13 @@ def normalise_thread(thread: Column) -> Column:
     return F.when(thread.isNull() | (thread == ""), F.lit(DEFAULT_THREAD)).otherwise(thread)
 
 
-def validate_search(requests: DataFrame, min_chars: int = MIN_QUERY_CHARS, max_chars: int = MAX_QUERY_CHARS) -> DataFrame:
-    """Search requests with a reject reason (null when valid) and a normalised thread."""
+def validate_search(requests: DataFrame, min_chars: int = MIN_QUERY_CHARS, max_chars: int = MAX_QUERY_CHARS,
+                    dedupe: bool = True) -> DataFrame:
+    """Search requests with a reject reason (null when valid) and a normalised thread.
+
+    ``dedupe=False`` leaves repeated deliveries to the caller (streams drop
+    them within their watermark instead of keeping every id forever).
+    """
     q = F.col("query")
     n = F.length(q)
     reason = (
@@ -37,7 +42,8 @@ def validate_search(requests: DataFrame, min_chars: int = MIN_QUERY_CHARS, max_c
         .when(n < min_chars, "query_too_short")
         .when(n > max_chars, "query_too_long")
     )
-    return once_per_request(requests).select(
+    source = once_per_request(requests) if dedupe else requests
+    return source.select(
         F.lit("search").alias("endpoint"),
         "request_id",
         "received_at",
@@ -49,12 +55,13 @@ def validate_search(requests: DataFrame, min_chars: int = MIN_QUERY_CHARS, max_c
     )
 
 
-def validate_predict(requests: DataFrame, max_id: int | None) -> DataFrame:
+def validate_predict(requests: DataFrame, max_id: int | None, dedupe: bool = True) -> DataFrame:
     """Prediction requests checked against the id range 1 .. ``max_id`` (the largest catalog id)."""
     rid = F.col("restaurant_id")
     upper = F.lit(max_id).cast("long")
     reason = F.when(rid.isNull(), "missing_restaurant_id").when((rid < 1) | upper.isNull() | (rid > upper), "restaurant_id_out_of_range")
-    return once_per_request(requests).select(
+    source = once_per_request(requests) if dedupe else requests
+    return source.select(
         F.lit("predict").alias("endpoint"),
         "request_id",
         "received_at",
