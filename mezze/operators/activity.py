@@ -40,19 +40,45 @@ def admit_in_order(times_us: np.ndarray, limits: np.ndarray, window_us: int) ->
     return counts, admitted
 
 
-def _fold_segment(pdf: pd.DataFrame, window_us: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["_t", "endpoint", "request_id"], kind="mergesort")
-    counts, admitted = admit_in_order(pdf["_t"].to_numpy(), pdf["_limit"].to_numpy(), window_us)
-    return pd.DataFrame(
-        {
-            "endpoint": pdf["endpoint"].to_numpy(),
-            "request_id": pdf["request_id"].to_numpy(),
-            "client_id": pdf["client_id"].to_numpy(),
-            "received_at": pdf["received_at"].to_numpy(),
-            "window_count": counts,
-            "admitted": admitted,
-        }
-    )
+def _fold_sorted(batches, window_us: int):
+    """Fold rows arriving sorted by (client_id, segment, time, endpoint, request_id), batch after batch.
+
+    The window state resets at every new (client, segment); a segment split
+    across Arrow batches carries its state over.
+    """
+    held: deque[int] = deque()
+    current = None
+    for pdf in batches:
+        n = len(pdf)
+        counts = np.empty(n, dtype=np.int32)
+        admitted = np.empty(n, dtype=bool)
+        clients = pdf["client_id"].tolist()
+        segments = pdf["segment"].tolist()
+        times = pdf["_t"].tolist()
+        limits = pdf["_limit"].tolist()
+        for i in range(n):
+            key = (clients[i], segments[i])
+            if key != current:
+                current = key
+                held.clear()
+            t = times[i]
+            while held and t - held[0] >= window_us:
+                held.popleft()
+            counts[i] = len(held)
+            ok = len(held) < limits[i]
+            admitted[i] = ok
+            if ok:
+                held.append(t)
+        yield pd.DataFrame(
+            {
+                "endpoint": pdf["endpoint"].to_numpy(),
+                "request_id": pdf["request_id"].to_numpy(),
+                "client_id": pdf["client_id"].to_numpy(),
+                "received_at": pdf["received_at"],
+                "window_count": counts,
+                "admitted": admitted,
+            }
+        )
 
 
 def rate_limit_audit(
@@ -64,8 +90,9 @@ def rate_limit_audit(
     """Replay the per-client limit over (endpoint, request_id, client_id, received_at) rows.
 
     Each client's timeline is cut at gaps of at least the window, where the
-    fold's state is provably empty; the segments then run independently in
-    Arrow batches, so a busy client is spread over many tasks.
+    fold's state is provably empty. Segments are hash-partitioned, sorted
+    within partitions and folded in one pass over Arrow batches, so a busy
+    client is spread over many tasks and no group is ever collected whole.
     """
     limits = limits or {"search": SEARCH_LIMIT, "predict": PREDICT_LIMIT}
     limit_col = None
@@ -78,8 +105,11 @@ def rate_limit_audit(
     segmented = ordering.gap_segments(base, "client_id", _AUDIT_ORDER, "received_at", window_seconds, chunk=chunk)
     staged = segmented.withColumn("_t", F.unix_micros("received_at"))
     window_us = int(window_seconds * 1_000_000)
-    return staged.groupBy("client_id", "segment").applyInPandas(
-        lambda pdf: _fold_segment(pdf, window_us), schema=AUDIT_SCHEMA
+    ordered = staged.repartition("client_id", "segment").sortWithinPartitions(
+        "client_id", "segment", "_t", "endpoint", "request_id"
+    )
+    return ordered.select("endpoint", "request_id", "client_id", "received_at", "segment", "_t", "_limit").mapInPandas(
+        lambda it: _fold_sorted(it, window_us), schema=AUDIT_SCHEMA
     )
 
 
