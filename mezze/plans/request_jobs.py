@@ -139,3 +139,11 @@ REWRITE_QUERIES_SQL = f"""
 WITH {REWRITE_SQL_CTE}
 SELECT request_id, cuisine, location, price_range, ambiance, amenities, retrieval_text, rule FROM rewritten
 """
+
+
+def extract_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities of every accepted search request from the offline catalog-vocabulary extractor."""
+    from mezze.operators import entities
+
+    accepted = rq.accepted_search(tables.search_requests(spark, tables_dir))
+    return entities.extract_entities(accepted, tables.restaurants(spark, tables_dir))
