@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from mezze.operators import model as md
 from mezze.plans import model_jobs as mj
@@ -87,4 +86,3 @@ def test_prediction_report_tiers(spark, sf001, workdir):
     assert out[out.status == "not_found"].restaurant_name.isna().all()
     assert out.request_id.is_unique
     assert (ok.predicted_rating.round(2) == ok.predicted_rating).all()
-    del F
