@@ -9,6 +9,10 @@ import pytest
 
 from mezze.session import build_session
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers inherit the environment, so they find the package wherever pytest starts.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
