@@ -20,10 +20,13 @@ def request_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     return checked
 
 
-def write_validated(checked: DataFrame, out_dir: str) -> None:
-    """Accepted requests to ``accepted/``, rejected ones with their reason to ``quarantine/``."""
-    checked.where("valid").write.mode("overwrite").partitionBy("endpoint").parquet(f"{out_dir}/accepted")
-    checked.where("NOT valid").write.mode("overwrite").partitionBy("endpoint").parquet(f"{out_dir}/quarantine")
+def write_validated(checked: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Accepted requests under ``accepted/``, rejected ones with their reason under ``quarantine/``, as new versions."""
+    from mezze.sources import versions
+
+    accepted = versions.write_version(checked.where("valid"), f"{out_dir}/accepted", ("endpoint",))
+    rejected = versions.write_version(checked.where("NOT valid"), f"{out_dir}/quarantine", ("endpoint",))
+    return accepted, rejected
 
 
 def parse_entity_replies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mezze import schemas
+from mezze.sources import versions
 
 
 def _first_char(spark: SparkSession, path: str) -> str | None:
@@ -42,15 +43,15 @@ def materialise(df: DataFrame) -> DataFrame:
     return kept
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, root: str) -> str:
+    """Write a table as a new version under ``root``; readers see it once its commit finished."""
+    return versions.write_version(df, root)
 
 
-def ingest_catalog(spark: SparkSession, json_path: str, table_path: str, layout: str = "auto") -> DataFrame:
-    """Read the catalog export and write it as the catalog table, replacing the earlier one."""
+def ingest_catalog(spark: SparkSession, json_path: str, table_root: str, layout: str = "auto") -> DataFrame:
+    """Read the catalog export and write it as the newest version of the catalog table."""
     parsed = materialise(read_catalog_json(spark, json_path, layout))
-    write_table(parsed, table_path)
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(write_table(parsed, table_root))
 
 
 # ---------------------------------------------------------------- CSV exports
@@ -131,7 +132,7 @@ def ingest_activity(spark: SparkSession, csv_paths: dict[str, str], out_dir: str
     profiles = None
     for name, schema in CSV_TABLES.items():
         parsed = materialise(read_csv_export(spark, csv_paths[name], schema))
-        write_table(parsed, f"{out_dir}/{name}")
-        prof = column_profile(name, spark.read.parquet(f"{out_dir}/{name}"))
+        written = write_table(parsed, f"{out_dir}/{name}")
+        prof = column_profile(name, spark.read.parquet(written))
         profiles = prof if profiles is None else profiles.unionByName(prof)
     return profiles

@@ -10,11 +10,10 @@ owner of the storage to expire.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from mezze.sources import versions
+
 INDEX_COLUMNS = (
     "id",
     "chunk_no",
@@ -53,12 +52,11 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+    names = committed_versions(spark, root)
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None
 
 
-def new_version_path(root: str) -> str:
-    return f"{root.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+new_version_path = versions.new_version_path
 
 
 def write_index(chunks: DataFrame, root: str, partitions: int | None = None) -> str:

@@ -14,6 +14,7 @@ Requests later than the lateness bound are dropped by the watermark.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -127,20 +128,25 @@ def admission_updates(accepted: DataFrame, lateness: str = LATENESS, limits: dic
     )
 
 
+def epoch_path(out_dir: str, epoch_id: int) -> str:
+    """A fresh folder for one attempt at one micro-batch; a batch replayed after a restart writes another."""
+    return f"{out_dir}/epoch={epoch_id}/attempt={uuid.uuid4().hex}"
+
+
 def epoch_writer(out_dir: str):
-    """foreachBatch sink: each micro-batch's rows go to their own epoch folder, replaced if the batch reruns."""
+    """foreachBatch sink: each micro-batch attempt writes its rows to its own folder."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        batch.write.mode("errorifexists").parquet(epoch_path(out_dir, epoch_id))
 
     return write
 
 
 def read_latest(spark: SparkSession, out_dir: str, schema: str, keys=_KEYS) -> DataFrame:
-    """The newest revision per key across all epoch folders of a sink."""
-    log = spark.read.schema(f"{schema}, epoch long").parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch")
+    """The newest revision per key across the sink's epochs (replayed attempts of an epoch hold equal rows)."""
+    log = spark.read.schema(f"{schema}, epoch long, attempt string").parquet(out_dir)
+    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc(), F.col("attempt").desc())
+    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch", "attempt")
 
 
 def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_id: int | None, out_dir: str,

@@ -16,7 +16,7 @@ from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import discovery
 from mezze.operators import requests as rq
-from mezze.streaming.admission import epoch_writer, read_latest
+from mezze.streaming.admission import epoch_path, epoch_writer, read_latest
 
 LATENESS = "1 day"
 
@@ -50,9 +50,10 @@ def start_metrics(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: s
 
 
 def latest_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.schema(f"{METRICS_SCHEMA}, epoch long").parquet(out_dir)
-    last = log.agg(F.max("epoch").alias("epoch"))
-    return log.join(last, "epoch").drop("epoch")
+    log = spark.read.schema(f"{METRICS_SCHEMA}, epoch long, attempt string").parquet(out_dir)
+    w = Window.orderBy(F.col("epoch").desc(), F.col("attempt").desc())
+    # One row per epoch attempt, so this unpartitioned window runs over the sink's few epochs.
+    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch", "attempt")
 
 
 # ---------------------------------------------------------------- rating predictions
@@ -73,7 +74,7 @@ def start_predictions(spark: SparkSession, requests_dir: str, report, max_id: in
     )
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
-        report(batch).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        report(batch).write.mode("errorifexists").parquet(epoch_path(out_dir, epoch_id))
 
     return _run(checked.writeStream.foreachBatch(answer), checkpoint)
 
@@ -96,12 +97,12 @@ def start_discovery(spark: SparkSession, requests_dir: str, replies: DataFrame,
     def answer(batch: DataFrame, epoch_id: int) -> None:
         rewritten = rq.rewrite_queries(batch, replies)
         results = discovery.run_discovery(rewritten, catalog, index)["results"]
-        results.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+        results.write.mode("errorifexists").parquet(epoch_path(out_dir, epoch_id))
 
     return _run(checked.writeStream.foreachBatch(answer), checkpoint)
 
 
 def latest_discovery(spark: SparkSession, out_dir: str) -> DataFrame:
     log = spark.read.parquet(out_dir)
-    w = Window.partitionBy("request_id").orderBy(F.col("epoch").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch")
+    w = Window.partitionBy("request_id").orderBy(F.col("epoch").desc(), F.col("attempt").desc())
+    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch", "attempt")
