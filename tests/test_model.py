@@ -86,3 +86,12 @@ def test_prediction_report_tiers(spark, sf001, workdir):
     assert out[out.status == "not_found"].restaurant_name.isna().all()
     assert out.request_id.is_unique
     assert (ok.predicted_rating.round(2) == ok.predicted_rating).all()
+
+
+def test_fit_does_not_depend_on_input_layout(spark, sf001):
+    src = mj.inputs(spark, sf001)
+    split = mj.split_matrix(src)
+    est = md.regressor(minInstancesPerNode=mj.MIN_LEAF_ROWS, maxIter=10)
+    a = md.raw_predictions(md.fit_scorer(split, estimator=est), split).toPandas().set_index("restaurant_id")
+    b = md.raw_predictions(md.fit_scorer(split.repartition(5), estimator=est), split).toPandas().set_index("restaurant_id")
+    assert np.array_equal(a.prediction.sort_index().to_numpy(), b.prediction.sort_index().to_numpy())
