@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mezze.session import scratch_path
 
@@ -35,6 +37,8 @@ def per_text(
     ``make`` runs once per task and returns a function from a list of texts to the new columns.
     """
 
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for whole in batches:
@@ -42,6 +46,6 @@ def per_text(
                 batch = whole.slice(at, SLICE_ROWS)
                 made = compute(batch.column("text").to_pylist())
                 kept = {n: batch.column(n) for n in batch.schema.names if n != "text"}
-                yield pa.RecordBatch.from_pydict(kept | made)
+                yield pa.RecordBatch.from_pydict(kept | made, schema=arrow)
 
     return docs.mapInArrow(run, schema)
