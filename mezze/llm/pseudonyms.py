@@ -175,7 +175,9 @@ def pseudonym(written: Column, key: str = KEY) -> Column:
 
 def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and how many values were. Returns doc_id, text and n_replaced."""
-    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)).alias("found"))
+    # All personal data has a digit or an @; looking for one first spares most texts the long pattern.
+    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
+    found = docs.select("doc_id", "text", found.alias("found"))
     new = F.transform("found", lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
     named = found.select("doc_id", "text", F.when(F.size("found") > 0, new).alias("values"))
     between = F.split("text", PERSONAL, -1)

@@ -28,8 +28,18 @@ def _positions(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & mask, (keys >> np.uint64(32)) & mask
 
 
-def possibly_repeated(keys: DataFrame, n_keys: int) -> RepeatFilter:
+def possibly_repeated(keys: DataFrame, n_keys: int) -> KeyFilter:
     """Read the one long column of ``keys`` (64-bit hashes) and build the filter of repeated ones."""
+    return _key_filter(keys, n_keys, 2)
+
+
+def possibly_among(keys: DataFrame, n_keys: int) -> KeyFilter:
+    """The plain Bloom filter: all keys of the one long column of ``keys``."""
+    return _key_filter(keys, n_keys, 1)
+
+
+def _key_filter(keys: DataFrame, n_keys: int, least: int) -> KeyFilter:
+    """Positions where ``least`` keys or more fell."""
     bits = SEGMENT
     while bits < min(n_keys * BITS_PER_KEY, MAX_BITS):
         bits *= 2
@@ -55,7 +65,7 @@ def possibly_repeated(keys: DataFrame, n_keys: int) -> RepeatFilter:
         counts = np.zeros(SEGMENT, np.int64)
         for part in table.column("offsets"):
             counts += np.bincount(np.frombuffer(part.as_py(), np.uint16), minlength=SEGMENT)
-        bitmap = np.packbits(counts > 1, bitorder="little").tobytes()
+        bitmap = np.packbits(counts >= least, bitorder="little").tobytes()
         return pa.table({"segment": table.column("segment")[:1], "bitmap": pa.array([bitmap], pa.binary())})
 
     parts = keys.mapInArrow(offsets, "segment int, offsets binary")
@@ -64,11 +74,11 @@ def possibly_repeated(keys: DataFrame, n_keys: int) -> RepeatFilter:
     for row in merged.toLocalIterator():
         start = row["segment"] * (SEGMENT // 8)
         bitmap[start : start + SEGMENT // 8] = np.frombuffer(row["bitmap"], np.uint8)
-    return RepeatFilter(keys.sparkSession.sparkContext.broadcast(bitmap), bits)
+    return KeyFilter(keys.sparkSession.sparkContext.broadcast(bitmap), bits)
 
 
-class RepeatFilter:
-    """The broadcast filter; ``maybe(key)`` is a boolean column that is true for every repeated key."""
+class KeyFilter:
+    """The broadcast filter; ``maybe(key)`` is a boolean column that is true for every key that the filter was made to find."""
 
     def __init__(self, bitmap, bits: int) -> None:
         self.bitmap, self.bits = bitmap, bits

@@ -20,8 +20,10 @@ import unicodedata
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mezze.llm.tables import per_text
 from mezze.sources.tables import table_path
@@ -157,18 +159,26 @@ class WordBpe:
 
 
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """One row per document: doc_id, ids (array of token ids) and the text decoded from them."""
+    """One row per document: doc_id and ids, the array of its text's token ids."""
 
     def make():
         bpe = WordBpe(vocabulary)
+        return lambda texts: {"ids": [np.frombuffer(i, "<u4").astype(np.int32) for i in bpe.encode(texts)]}
 
-        def compute(texts):
-            ids = bpe.encode(texts)
-            return {"ids": [np.frombuffer(i, "<u4").astype(np.int32) for i in ids], "decoded": [bpe.decode(i) for i in ids]}
+    return per_text(docs.select("doc_id", "text"), "doc_id long, ids array<int>", make)
 
-        return compute
 
-    return per_text(docs.select("doc_id", "text"), "doc_id long, ids array<int>, decoded string", make)
+def decoded(ids: Column, vocabulary: str) -> Column:
+    """The text that an array of token ids stands for; null for a null array."""
+    bpe: list[WordBpe] = []
+
+    @F.pandas_udf("string")
+    def decode(arrays: pd.Series) -> pd.Series:
+        if not bpe:
+            bpe.append(WordBpe(vocabulary))
+        return pd.Series([None if a is None else bpe[0].decode(np.asarray(a, "<u4").tobytes()) for a in arrays], dtype=object)
+
+    return decode(ids)
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
