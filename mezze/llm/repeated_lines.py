@@ -4,9 +4,9 @@ Two lines are alike if the Jaccard similarity of their character shingles is ``S
 MinHash signature is cut into bands; alike lines share at least one band with a probability of 99.8 % at the
 threshold, and more above it. Of the band keys only those that a Bloom filter finds possibly repeated are
 shuffled. The lines of a bucket are compared by their exact similarity, in blocks of about ``BLOCK`` lines. From a
-bucket of several blocks the first line of each group that was found goes on to the next turn, dealt into new
-blocks, until one block holds them all or nothing more can be joined. So no task ever holds a large bucket,
-and the comparisons do not grow with its square.
+bucket of several blocks the first line of each group that was found goes on: it is compared with those that
+share another band as well, for ``TURNS`` other bands. Alike lines share about five bands, so few are missed,
+and the comparisons do not grow with the square of a bucket.
 
 Alike lines are linked to groups by union-find. Of each group the line that comes first, by doc_id and
 position, stays, and all others are removed from their documents.
@@ -18,6 +18,7 @@ null text stays null. Rows that share an id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ SHINGLE = 8
 SIMILARITY = 0.8
 BANDS = 12
 ROWS = 4
-BLOCK = 256
+BLOCK = 64
+TURNS = 3
 _CHUNK_CHARS = 1 << 18
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
 
@@ -152,19 +154,26 @@ def alike_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = members.select("line_key").distinct()
     among = possibly_among(wanted, wanted.count()).maybe(F.col("line_key"))
     texts = stored(_lines(docs).select("line_key", "line").where(among).dropDuplicates(["line_key"]), "candidate-lines")
-    links = members.select(F.col("line_key").alias("a"), F.col("line_key").alias("b")).limit(0)
-    left, before, turn = members.count(), None, 0
-    while left and left != before:
-        block = F.pmod(F.xxhash64("line_key", F.lit(turn)), F.ceil(F.col("n") / BLOCK)).alias("block")
-        blocks = members.join(texts, "line_key").select("bucket", block, "line_key", "line")
-        blocks = blocks.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "line_key")
-        judged = stored(blocks.mapInArrow(_judged_blocks, "bucket long, line_key long, first long"), "judged-lines")
-        links = links.unionByName(judged.where("line_key <> first").select(F.col("line_key").alias("a"), F.col("first").alias("b")))
-        # Only buckets of several blocks have anything left to compare: the first line of each group.
-        split = members.where(F.col("n") > BLOCK).select("bucket").distinct()
-        members = _crowded(judged.where("line_key = first").join(split, "bucket", "left_semi").select("bucket", "line_key"))
-        before, left, turn = left, members.count(), turn + 1
-    return links
+    dealt = F.pmod(F.xxhash64("line_key"), F.ceil(F.col("n") / BLOCK))
+    judged = _judge(members.withColumn("block", dealt), texts)
+    links = [judged]
+    # In buckets of several blocks the first line of each group found so far is still to be compared with the others.
+    large = members.where(F.col("n") > BLOCK).select("bucket").distinct()
+    members = stored(judged.where("line_key = first").join(large, "bucket", "left_semi").select("bucket", "line_key"), "shared-members")
+    if not members.isEmpty():
+        signed = lines.where("bands is not null").select("line_key", "bands").join(members.select("line_key").distinct(), "line_key", "left_semi")
+        members = stored(members.join(signed.dropDuplicates(["line_key"]), "line_key"), "signed-members")
+        for turn in range(1, TURNS + 1):
+            other = (F.array_position("bands", F.col("bucket")) - 1 + turn) % BANDS
+            links.append(_judge(members.select("bucket", F.get("bands", other).alias("block"), "line_key"), texts))
+    return reduce(DataFrame.unionByName, links).where("line_key <> first").select(F.col("line_key").alias("a"), F.col("first").alias("b"))
+
+
+def _judge(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the lines of each block: bucket, line_key and first, the key of the first line of its group."""
+    blocks = members.join(texts, "line_key").select("bucket", F.col("block").cast("long").alias("block"), "line_key", "line")
+    blocks = blocks.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "line_key")
+    return stored(blocks.mapInArrow(_judged_blocks, "bucket long, line_key long, first long"), "judged-lines")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 BITS_PER_KEY = 16
 MAX_BITS = 1 << 29  # 64 MB, the bound on what is broadcast
 SEGMENT = 1 << 16
+KEYS_AT_ONCE = 1 << 20
 
 
 def _positions(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,6 +29,18 @@ def _positions(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & mask, (keys >> np.uint64(32)) & mask
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The keys of a task, many at a time."""
+    some: list[np.ndarray] = []
+    for batch in batches:
+        some.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+        if sum(map(len, some)) >= KEYS_AT_ONCE:
+            yield np.concatenate(some)
+            some = []
+    if sum(map(len, some)):
+        yield np.concatenate(some)
+
+
 def possibly_repeated(keys: DataFrame, n_keys: int) -> KeyFilter:
     """Read the one long column of ``keys`` (64-bit hashes) and build the filter of repeated ones."""
     return _key_filter(keys, n_keys, 2)
@@ -45,11 +58,8 @@ def _key_filter(keys: DataFrame, n_keys: int, least: int) -> KeyFilter:
         bits *= 2
 
     def offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            hashes = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            # A key that repeats within the batch counts twice, never more: a hot key stays two entries.
+        for hashes in _gathered(batches):
+            # A key that repeats here counts twice, never more: a hot key stays two entries.
             once, count = np.unique(hashes, return_counts=True)
             hashes = np.concatenate([once, once[count > 1]])
             low, high = _positions(hashes, bits)
@@ -62,18 +72,17 @@ def _key_filter(keys: DataFrame, n_keys: int, least: int) -> KeyFilter:
             )
 
     def merge(table: pa.Table) -> pa.Table:
-        counts = np.zeros(SEGMENT, np.int64)
-        for part in table.column("offsets"):
-            counts += np.bincount(np.frombuffer(part.as_py(), np.uint16), minlength=SEGMENT)
+        joined = b"".join(table.column("offsets").to_pylist())
+        counts = np.bincount(np.frombuffer(joined, np.uint16), minlength=SEGMENT)
         bitmap = np.packbits(counts >= least, bitorder="little").tobytes()
         return pa.table({"segment": table.column("segment")[:1], "bitmap": pa.array([bitmap], pa.binary())})
 
     parts = keys.mapInArrow(offsets, "segment int, offsets binary")
     merged = parts.groupBy("segment").applyInArrow(merge, "segment int, bitmap binary")
     bitmap = np.zeros(bits // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        start = row["segment"] * (SEGMENT // 8)
-        bitmap[start : start + SEGMENT // 8] = np.frombuffer(row["bitmap"], np.uint8)
+    for segment, part in zip(*(c.to_pylist() for c in merged.toArrow().columns)):
+        start = segment * (SEGMENT // 8)
+        bitmap[start : start + SEGMENT // 8] = np.frombuffer(part, np.uint8)
     return KeyFilter(keys.sparkSession.sparkContext.broadcast(bitmap), bits)
 
 
