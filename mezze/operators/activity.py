@@ -6,7 +6,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mezze.operators import ordering
@@ -155,6 +155,26 @@ def finish_metrics(df: DataFrame) -> DataFrame:
     )
 
 
+def metric_parts() -> list[Column]:
+    """Aggregates of some of the log's lines that can be summed up to the metrics of all of them."""
+    served = F.col("endpoint").isin(*SERVED)
+    answered = F.when(served & (F.col("status") == 200), F.col("latency_ms"))
+    return [
+        *metric_columns()[:4],
+        F.sum(answered).alias("latency_sum"),
+        F.count(answered).alias("latency_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    ]
+
+
+def sum_metric_parts(parts: DataFrame) -> DataFrame:
+    """The one row of service metrics from rows of ``metric_parts``."""
+    counts = [F.sum(c).alias(c) for c in ("total_requests", "search_requests", "predict_requests", "errors")]
+    mean = F.when(F.sum("latency_count") > 0, F.sum("latency_sum") / F.sum("latency_count")).alias("avg_latency_ms")
+    return finish_metrics(parts.agg(*counts, mean, F.min("first_ts").alias("_first"), F.max("last_ts").alias("_last")))
+
+
 def request_metrics(log: DataFrame) -> DataFrame:
     """One row of service metrics over the access log, repeated lines counted once."""
     return finish_metrics(log.dropDuplicates(["request_id"]).agg(*metric_columns()))

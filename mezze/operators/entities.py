@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from mezze.operators import inference
 from mezze.operators import requests as rq
 
-MAX_NGRAM = 3
 STAND_IN_MODEL = "catalog-vocabulary"
 BUDGET_PATTERN = r"(?i)(under|below|less than|<)\s*(?:aed\s*)?([0-9]+)|aed\s*([0-9]+)"
 
@@ -45,12 +44,18 @@ def vocabulary(catalog: DataFrame) -> DataFrame:
     for df in whole[1:]:
         vocab = vocab.unionByName(df)
     vocab = vocab.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    return vocab.groupBy("field", F.lower("value").alias("term")).agg(F.min("value").alias("value"))
+    term = F.array_join(_words(F.col("value")), " ")
+    return vocab.groupBy("field", term.alias("term")).agg(F.min("value").alias("value")).where("term <> ''")
 
 
-def query_ngrams(requests: DataFrame, max_n: int = MAX_NGRAM) -> DataFrame:
+def _words(text: Column) -> Column:
+    """Lower-cased words; queries and catalog terms are parted alike, so hyphenated terms match."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
+
+
+def query_ngrams(requests: DataFrame, max_n: int) -> DataFrame:
     """(request_id, gram): every run of 1 to ``max_n`` consecutive lower-cased words of the query."""
-    words = F.regexp_extract_all(F.lower(F.col("query")), F.lit(r"(?U)\w+"), 0)
+    words = _words(F.col("query"))
     grams = F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.lit(max_n)),
@@ -73,7 +78,9 @@ def _budget(query: Column) -> Column:
 
 def vocabulary_replies(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """(request_id, model, reply): the stand-in extractor's answer as a fenced JSON reply."""
-    hits = query_ngrams(requests).join(vocabulary(catalog), F.col("gram") == F.col("term"))
+    terms = vocabulary(catalog)
+    longest = terms.agg(F.max(F.size(F.split("term", " ")))).first()[0] or 1
+    hits = query_ngrams(requests, longest).join(terms, F.col("gram") == F.col("term"))
     best = hits.groupBy("request_id", "field").agg(
         F.max_by("value", F.struct(F.length("term"), F.col("term"))).alias("value")
     )
@@ -104,7 +111,8 @@ def extract_entities(requests: DataFrame, catalog: DataFrame,
         prompts = requests.select("request_id", F.concat(F.lit(EXTRACTION_PROMPT), F.col("query")).alias("prompt"))
         answered = inference.generate_answers(prompts, backend_factory)
         replies = answered.select("request_id", F.lit("caller-model").alias("model"), F.col("answer").alias("reply"))
-    parsed = rq.parse_entity_replies(replies.withColumn("replied_at", F.current_timestamp()))
-    return replies.select("request_id", "reply").join(parsed, "request_id").select(
-        "request_id", "model", "reply", "parsed", "cuisine", "location", "price_range", "ambiance", "amenities"
+    # The reply goes through the parser beside its copy, so the model is asked once.
+    parsed = rq.parse_entity_replies(replies.withColumn("raw_reply", F.col("reply")))
+    return parsed.select(
+        "request_id", "model", F.col("raw_reply").alias("reply"), "parsed", "cuisine", "location", "price_range", "ambiance", "amenities"
     )

@@ -101,6 +101,7 @@ def accepted_predict(predict: DataFrame, catalog: DataFrame) -> DataFrame:
 
 FENCE = "```"
 JSON_FENCE = "```json"
+END_MARK = "#end"
 
 
 def reply_payload(reply: Column) -> Column:
@@ -112,8 +113,8 @@ def reply_payload(reply: Column) -> Column:
     return tx.strip(picked)
 
 
-def _value_text(v: Column) -> Column:
-    """Text of one JSON value: a string as is, a list as its elements' texts joined by spaces, else its JSON."""
+def _value_text(v: Column, written: Column) -> Column:
+    """Text of one JSON value: a string as is, a list as its elements' texts joined by spaces, a number as ``written``, else its JSON."""
     kind = F.schema_of_variant(v)
 
     def scalar(x):
@@ -124,17 +125,24 @@ def _value_text(v: Column) -> Column:
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
         .when(kind == "STRING", F.variant_get(v, "$", "string"))
         .when(kind.startswith("ARRAY"), as_list)
+        .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), written)
         .otherwise(F.to_json(v))
     )
 
 
 def parse_entity_replies(replies: DataFrame) -> DataFrame:
     """One row per reply: whether it held a JSON object, and the five entity fields."""
-    doc = F.try_parse_json(reply_payload(F.col("reply")))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    staged = replies.select("*", doc.alias("_doc"), is_object.alias("parsed"))
+    payload = reply_payload(F.col("reply"))
+    # Between brackets and before an end mark, text after the object or a second one is an error or a third element.
+    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    parts = F.try_variant_get(framed, "$", "array<variant>")
+    single = (F.size(parts) == 2) & F.schema_of_variant(F.get(parts, F.lit(0))).startswith("OBJECT")
+    staged = replies.select(
+        "*", F.get(parts, F.lit(0)).alias("_doc"), F.coalesce(single, F.lit(False)).alias("parsed"),
+        F.from_json(payload, "map<string,string>").alias("_written"),
+    )
     fields = [
-        F.when(F.col("parsed"), _value_text(F.variant_get(F.col("_doc"), f"$.{k}", "variant"))).alias(k)
+        F.when(F.col("parsed"), _value_text(F.variant_get(F.col("_doc"), f"$.{k}", "variant"), F.col("_written")[k])).alias(k)
         for k in ENTITY_FIELDS
     ]
     keep = [c for c in replies.columns if c != "reply"]

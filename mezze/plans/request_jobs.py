@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mezze.operators import requests as rq
+from mezze.session import scratch_path
 from mezze.sources import tables
 
 
 def request_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every distinct request with its verdict; with ``out_dir``, also writes accepted and quarantined rows."""
+    """Every distinct request with its verdict. Writes the accepted and the quarantined ones below ``out_dir``
+    (a new shared scratch folder if none is given)."""
     checked = rq.request_validation(
         tables.search_requests(spark, tables_dir),
         tables.predict_requests(spark, tables_dir),
         tables.restaurants(spark, tables_dir),
     )
-    if out_dir:
-        write_validated(checked, out_dir)
+    write_validated(checked, out_dir or scratch_path(spark, "validated-requests"))
     return checked
 
 

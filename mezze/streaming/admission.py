@@ -1,47 +1,33 @@
 """The per-client rate limit over request streams, judged in event-time order.
 
-State per client holds only its open segments: runs of requests separated by
-less than the window. A segment is closed once the watermark has passed its
-last request by a full window, since no later arrival can join it; its
-decisions are then final and its rows leave the state. A late request that
-lands in an open segment re-folds that segment, and every decision that
-changed is emitted again (update mode). The sink keeps each micro-batch's
-revisions in its own folder, and readers take the newest revision per
-request, so the result equals the batch replay once the input is complete.
-Requests later than the lateness bound are dropped by the watermark.
+The decisions taken so far are kept in the sink, not in a window that closes, so a request may arrive
+however late. Each micro-batch goes back to the earliest new request of every client in it: all later
+requests of that client are judged again, after those still admitted within the window before. Revised
+decisions are written to the batch's own folder, and readers take the newest one per request, so the result
+always equals the batch replay of everything received.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import requests as rq
-
-LATENESS = "6 hours"
+from mezze.streaming.sinks import epoch_path, open_sink, read_latest
 
 DECISION_SCHEMA = (
     "endpoint string, request_id long, client_id string, received_at timestamp, window_count int, "
     "admitted boolean, thread_id string, query string"
 )
-STATE_SCHEMA = "rows string"
 _KEYS = ("endpoint", "request_id")
+_REQUEST = ("endpoint", "request_id", "client_id", "received_at", "thread_id", "query")
 
 
 def accepted_stream(search: DataFrame, predict: DataFrame, max_id: int | None) -> DataFrame:
-    """Valid requests of both endpoints from the two streams (repeats are removed in the state)."""
-    s = rq.validate_search(search, dedupe=False).where("valid").select(
-        "endpoint", "request_id", "client_id", "received_at", "thread_id", "query"
-    )
+    """Valid requests of both endpoints from the two streams (repeats are removed against the sink)."""
+    s = rq.validate_search(search, dedupe=False).where("valid").select(*_REQUEST)
     p = rq.validate_predict(predict, max_id, dedupe=False).where("valid").select(
         "endpoint", "request_id", "client_id", "received_at",
         F.lit(None).cast("string").alias("thread_id"), F.lit(None).cast("string").alias("query"),
@@ -49,116 +35,39 @@ def accepted_stream(search: DataFrame, predict: DataFrame, max_id: int | None) -
     return s.unionByName(p)
 
 
-def _segments(times: np.ndarray, window_us: int) -> np.ndarray:
-    gaps = np.r_[True, np.diff(times) >= window_us]
-    return np.cumsum(gaps)
-
-
-def _refold(rows: pd.DataFrame, limits: dict[str, int], window_us: int) -> pd.DataFrame:
-    rows = rows.sort_values(["t", "endpoint", "request_id"], kind="mergesort").reset_index(drop=True)
-    seg = _segments(rows["t"].to_numpy(), window_us)
-    counts = np.zeros(len(rows), dtype=np.int32)
-    admitted = np.zeros(len(rows), dtype=bool)
-    lim = rows["endpoint"].map(limits).fillna(0).to_numpy()
-    for s in np.unique(seg):
-        idx = np.flatnonzero(seg == s)
-        c, a = act.admit_in_order(rows["t"].to_numpy()[idx], lim[idx], window_us)
-        counts[idx], admitted[idx] = c, a
-    rows["new_count"], rows["new_admitted"], rows["seg"] = counts, admitted, seg
-    return rows
-
-
-def admission_state_fn(limits: dict[str, int], window_us: int):
-    cols = ["endpoint", "request_id", "client_id", "t", "thread_id", "query", "window_count", "admitted"]
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = pd.DataFrame(json.loads(state.get[0]), columns=cols) if state.exists else pd.DataFrame(columns=cols)
-        fresh = []
-        for pdf in batches:
-            part = pdf.assign(t=pdf["received_at"].astype("int64") // 1000, window_count=-1, admitted=None)
-            fresh.append(part[cols])
-        frames = ([old] if len(old) else []) + [f for f in fresh if len(f)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0].reset_index(drop=True)
-        rows = rows.drop_duplicates(subset=list(_KEYS), keep="first")
-        rows["t"] = rows["t"].astype("int64")
-        rows["request_id"] = rows["request_id"].astype("int64")
-        folded = _refold(rows, limits, window_us)
-        changed = (folded["window_count"] != folded["new_count"]) | (folded["admitted"] != folded["new_admitted"])
-        out = folded[changed]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        last = folded.groupby("seg")["t"].transform("max")
-        keep = folded[last + window_us > watermark_us]
-        kept = keep.assign(window_count=keep["new_count"], admitted=keep["new_admitted"])[cols]
-        if len(kept):
-            state.update((json.dumps(kept.astype(object).where(kept.notna(), None).values.tolist()),))
-            state.setTimeoutTimestamp(int((kept["t"].max() + window_us) // 1000) + 1)
-        else:
-            state.remove()
-        if len(out):
-            yield pd.DataFrame(
-                {
-                    "endpoint": out["endpoint"].to_numpy(),
-                    "request_id": out["request_id"].to_numpy(),
-                    "client_id": out["client_id"].to_numpy(),
-                    "received_at": pd.to_datetime(out["t"].to_numpy(), unit="us", utc=True),
-                    "window_count": out["new_count"].astype("int32").to_numpy(),
-                    "admitted": out["new_admitted"].astype(bool).to_numpy(),
-                    "thread_id": out["thread_id"].to_numpy(),
-                    "query": out["query"].to_numpy(),
-                }
-            )
-
-    return fn
-
-
-def admission_updates(accepted: DataFrame, lateness: str = LATENESS, limits: dict[str, int] | None = None,
+def revised_decisions(new: DataFrame, decided: DataFrame, limits: dict[str, int] | None = None,
                       window_seconds: float = act.WINDOW_SECONDS) -> DataFrame:
-    """Streaming revisions of admission decisions, keyed by client, in event-time order."""
-    limits = limits or {"search": act.SEARCH_LIMIT, "predict": act.PREDICT_LIMIT}
-    fn = admission_state_fn(limits, int(window_seconds * 1_000_000))
-    return (
-        accepted.withWatermark("received_at", lateness)
-        .groupBy("client_id")
-        .applyInPandasWithState(fn, DECISION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    """Decisions for ``new`` requests and for those in ``decided`` that they may change."""
+    new = new.dropDuplicates(list(_KEYS)).join(decided, list(_KEYS), "left_anti").select(*_REQUEST)
+    since = new.groupBy("client_id").agg(F.min("received_at").alias("since"))
+    window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
+    near = decided.join(since, "client_id").where(F.col("received_at") > F.col("since") - window)
+    # Before the earliest new request only admitted ones count, and judged again they are admitted again.
+    judged_again = near.where((F.col("received_at") >= F.col("since")) | F.col("admitted"))
+    rows = judged_again.select(*_REQUEST, (F.col("received_at") >= F.col("since")).alias("open")).unionByName(
+        new.withColumn("open", F.lit(True))
+    )
+    judged = act.rate_limit_audit(rows, limits, window_seconds).select(*_KEYS, "window_count", "admitted")
+    return rows.where("open").join(judged, list(_KEYS)).select(
+        "endpoint", "request_id", "client_id", "received_at", "window_count", "admitted", "thread_id", "query"
     )
-
-
-def epoch_path(out_dir: str, epoch_id: int) -> str:
-    """A fresh folder for one attempt at one micro-batch; a batch replayed after a restart writes another."""
-    return f"{out_dir}/epoch={epoch_id}/attempt={uuid.uuid4().hex}"
-
-
-def epoch_writer(out_dir: str):
-    """foreachBatch sink: each micro-batch attempt writes its rows to its own folder."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(epoch_path(out_dir, epoch_id))
-
-    return write
-
-
-def read_latest(spark: SparkSession, out_dir: str, schema: str, keys=_KEYS) -> DataFrame:
-    """The newest revision per key across the sink's epochs (replayed attempts of an epoch hold equal rows)."""
-    log = spark.read.schema(f"{schema}, epoch long, attempt string").parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc(), F.col("attempt").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch", "attempt")
 
 
 def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_id: int | None, out_dir: str,
-                    checkpoint: str, lateness: str = LATENESS, files_per_batch: int = 1):
+                    checkpoint: str, files_per_batch: int = 1):
     """Run the admission stream over everything now in the source folders, then stop."""
+    open_sink(spark, out_dir, DECISION_SCHEMA)
     search = spark.readStream.schema(schemas.SEARCH_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(search_dir)
     predict = spark.readStream.schema(schemas.PREDICT_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(predict_dir)
-    updates = admission_updates(accepted_stream(search, predict, max_id), lateness)
+
+    def decide(batch: DataFrame, epoch_id: int) -> None:
+        decided = read_latest(batch.sparkSession, out_dir, DECISION_SCHEMA, _KEYS)
+        revised_decisions(batch, decided).write.parquet(epoch_path(out_dir, epoch_id))
+
     q = (
-        updates.writeStream.foreachBatch(epoch_writer(out_dir))
+        accepted_stream(search, predict, max_id)
+        .writeStream.foreachBatch(decide)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
@@ -167,13 +76,13 @@ def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_
 
 
 def latest_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, DECISION_SCHEMA).select(
+    return read_latest(spark, out_dir, DECISION_SCHEMA, _KEYS).select(
         "endpoint", "request_id", "client_id", "received_at", "window_count", "admitted"
     )
 
 
 def thread_histories(spark: SparkSession, out_dir: str) -> DataFrame:
     """Thread histories of the admitted search requests in the sink's newest decisions."""
-    decided = read_latest(spark, out_dir, DECISION_SCHEMA)
+    decided = read_latest(spark, out_dir, DECISION_SCHEMA, _KEYS)
     msgs = decided.where("admitted AND endpoint = 'search'").select("thread_id", "request_id", "received_at", "query")
     return act.thread_history(msgs)

@@ -1,59 +1,70 @@
 """Streaming forms of the service metrics, rating predictions and discovery.
 
-Sources are parquet folders read in file order. Repeated deliveries are
-dropped by request id within the watermark, so the de-duplication state is
-bounded by the lateness allowed. Sinks are foreachBatch writers that replace
-their epoch's folder when a batch reruns after a restart, so a restart from
-the checkpoint neither loses nor doubles output.
+Sources are parquet folders read in file order. Nothing is dropped for being late: repeated deliveries are
+recognised by what the sink already holds, not by a window of recent ids. Sinks write each attempt at a
+micro-batch to its own folder, so a restart from the checkpoint neither loses nor doubles output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import discovery
 from mezze.operators import requests as rq
-from mezze.streaming.admission import epoch_path, epoch_writer, read_latest
-
-LATENESS = "1 day"
+from mezze.streaming.sinks import epoch_path, open_sink, read_latest
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str):
+    q = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
 
 
 # ---------------------------------------------------------------- metrics
 
-METRICS_SCHEMA = (
-    "total_requests long, search_requests long, predict_requests long, errors long, avg_latency_ms double, "
-    "elapsed_seconds double"
+HOUR_SCHEMA = (
+    "hour long, total_requests long, search_requests long, predict_requests long, errors long, "
+    "latency_sum double, latency_count long, first_ts timestamp, last_ts timestamp"
 )
 
 
-def start_metrics(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, lateness: str = LATENESS,
-                  files_per_batch: int = 1):
-    """Maintain the one-row service metrics over an access-log stream (complete mode)."""
-    log = _source(spark, log_dir, schemas.API_LOG, files_per_batch)
-    deduped = log.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    metrics = act.finish_metrics(deduped.agg(*act.metric_columns()))
-    writer = metrics.writeStream.outputMode("complete").foreachBatch(epoch_writer(out_dir))
-    return _run(writer, checkpoint)
+def start_metrics(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1):
+    """Maintain hourly service metrics over an access-log stream.
+
+    Lines are stored by the hour of their own time, so copies of a line always meet, and each micro-batch
+    renews only the hours that it has lines of.
+    """
+    lines_dir, hours_dir = f"{out_dir}/lines", f"{out_dir}/hours"
+    open_sink(spark, hours_dir, HOUR_SCHEMA)
+
+    def renew(batch: DataFrame, epoch_id: int) -> None:
+        stamped = batch.withColumn("hour", F.floor(F.unix_seconds("ts") / 3600).cast("long"))
+        stamped.write.partitionBy("hour").mode("append").parquet(lines_dir)
+        session = batch.sparkSession
+        touched = [r["hour"] for r in stamped.select("hour").distinct().collect()]
+        if touched:
+            lines = session.read.schema(f"{_log_columns()}, hour long").parquet(lines_dir).where(F.col("hour").isin(touched))
+            hours = lines.dropDuplicates(["hour", "request_id"]).groupBy("hour").agg(*act.metric_parts())
+            hours.write.parquet(epoch_path(hours_dir, epoch_id))
+
+    return _run(_source(spark, log_dir, schemas.API_LOG, files_per_batch), renew, checkpoint)
+
+
+def _log_columns() -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.API_LOG.fields)
 
 
 def latest_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.schema(f"{METRICS_SCHEMA}, epoch long, attempt string").parquet(out_dir)
-    w = Window.orderBy(F.col("epoch").desc(), F.col("attempt").desc())
-    # One row per epoch attempt, so this unpartitioned window runs over the sink's few epochs.
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch", "attempt")
+    return act.sum_metric_parts(read_latest(spark, f"{out_dir}/hours", HOUR_SCHEMA, ("hour",)))
 
 
 # ---------------------------------------------------------------- rating predictions
@@ -64,45 +75,52 @@ REPORT_SCHEMA = (
 )
 
 
-def start_predictions(spark: SparkSession, requests_dir: str, report, max_id: int | None, out_dir: str,
-                      checkpoint: str, lateness: str = LATENESS, files_per_batch: int = 1):
-    """Answer each accepted prediction request once; ``report(batch_requests)`` builds the rows."""
-    reqs = _source(spark, requests_dir, schemas.PREDICT_REQUESTS, files_per_batch)
-    once = reqs.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    checked = rq.validate_predict(once, max_id, dedupe=False).where("valid").select(
-        "request_id", "received_at", "client_id", "restaurant_id"
-    )
+def _answer_once(rows: DataFrame, out_dir: str, answer: Callable[[DataFrame], DataFrame], checkpoint: str):
+    """Answer each request that the sink holds no answer to."""
 
-    def answer(batch: DataFrame, epoch_id: int) -> None:
-        report(batch).write.mode("errorifexists").parquet(epoch_path(out_dir, epoch_id))
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        done = batch.sparkSession.read.schema("request_id long").parquet(out_dir)
+        new = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti").persist()
+        answer(new).write.parquet(epoch_path(out_dir, epoch_id))
+        new.unpersist()
 
-    return _run(checked.writeStream.foreachBatch(answer), checkpoint)
+    return _run(rows, write, checkpoint)
+
+
+def start_predictions(spark: SparkSession, requests_dir: str, report: Callable[[DataFrame], DataFrame], max_id: int | None,
+                      out_dir: str, checkpoint: str, files_per_batch: int = 1):
+    """Answer each accepted prediction request once; ``report(new_requests)`` builds the rows."""
+    open_sink(spark, out_dir, REPORT_SCHEMA)
+    requests = _source(spark, requests_dir, schemas.PREDICT_REQUESTS, files_per_batch)
+    checked = rq.validate_predict(requests, max_id, dedupe=False).where("valid").select(
+        "request_id", "received_at", "client_id", "restaurant_id"
+    )
+    return _answer_once(checked, out_dir, report, checkpoint)
 
 
 def latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, REPORT_SCHEMA, keys=("request_id",))
+    return read_latest(spark, out_dir, REPORT_SCHEMA, ("request_id",))
 
 
 # ---------------------------------------------------------------- discovery
 
 
 def start_discovery(spark: SparkSession, requests_dir: str, replies: DataFrame, catalog: DataFrame,
-                    index: DataFrame, out_dir: str, checkpoint: str, lateness: str = LATENESS,
-                    files_per_batch: int = 1):
+                    index: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int = 1):
     """Run discovery on each micro-batch of new accepted search requests, one result row per request."""
-    reqs = _source(spark, requests_dir, schemas.SEARCH_REQUESTS, files_per_batch)
-    once = reqs.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    checked = rq.validate_search(once, dedupe=False).where("valid").select("request_id", "received_at", "client_id", "thread_id", "query")
+    open_sink(spark, out_dir, "request_id long")
+    requests = _source(spark, requests_dir, schemas.SEARCH_REQUESTS, files_per_batch)
+    checked = rq.validate_search(requests, dedupe=False).where("valid").select(
+        "request_id", "received_at", "client_id", "thread_id", "query"
+    )
 
-    def answer(batch: DataFrame, epoch_id: int) -> None:
-        rewritten = rq.rewrite_queries(batch, replies)
-        results = discovery.run_discovery(rewritten, catalog, index)["results"]
-        results.write.mode("errorifexists").parquet(epoch_path(out_dir, epoch_id))
+    def results(new: DataFrame) -> DataFrame:
+        return discovery.run_discovery(rq.rewrite_queries(new, replies), catalog, index)["results"]
 
-    return _run(checked.writeStream.foreachBatch(answer), checkpoint)
+    return _answer_once(checked, out_dir, results, checkpoint)
 
 
 def latest_discovery(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(out_dir)
-    w = Window.partitionBy("request_id").orderBy(F.col("epoch").desc(), F.col("attempt").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch", "attempt")
+    columns = spark.read.option("mergeSchema", "true").parquet(out_dir).drop("epoch", "attempt").schema
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.fields)
+    return read_latest(spark, out_dir, schema, ("request_id",))
