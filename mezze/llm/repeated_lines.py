@@ -187,9 +187,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     groups = stored(groups.select("root", "first"), "line-groups")
     later = placed.join(groups, "root").where(F.struct("doc_id", "line_no") != F.col("first"))
     dropped = later.groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set("line_no").alias("dropped"))
+    dropped = stored(dropped, "dropped-lines")
+    # Documents that lose no line pass straight through. The others are merged, as their number grows with the corpus.
+    id_key = F.xxhash64("doc_id")
+    among = possibly_among(dropped.select(F.xxhash64("from_id")), dropped.count()).maybe(id_key)
+    flagged = docs.withColumn("changed", among)
+    changed = flagged.where("changed").join(dropped.hint("merge"), F.col("doc_id").eqNullSafe(F.col("from_id")), "left")
+    same = flagged.where("not changed").withColumn("dropped", F.lit(None).cast("array<int>"))
+    rows = changed.select("doc_id", "text", "dropped").unionByName(same.select("doc_id", "text", "dropped"))
     split = F.split("text", "\n", -1)
     kept = F.filter(split, lambda _, i: ~F.array_contains("dropped", i))
-    return docs.join(stored(dropped, "dropped-lines"), F.col("doc_id").eqNullSafe(F.col("from_id")), "left").select(
+    return rows.select(
         "doc_id",
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
