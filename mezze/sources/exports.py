@@ -7,7 +7,7 @@ that does not fit, and write parquet only after the whole input parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,15 +25,38 @@ def read_catalog_json(spark: SparkSession, path: str, layout: str = "auto") -> D
 
     ``layout`` is 'array', 'lines' or 'auto' (an array when the first
     non-blank character is '['). Unknown fields are ignored, missing ones
-    are null.
+    are null. A text field that holds anything but text or null fails.
     """
     if layout == "auto":
         first = _first_char(spark, path)
         layout = "array" if first == "[" else "lines"
-    reader = spark.read.schema(schemas.CATALOG).option("mode", "FAILFAST")
+    # Read as a string, any JSON value would fit; a variant remembers what it was.
+    texts = {f.name for f in schemas.CATALOG if isinstance(f.dataType, T.StringType)}
+    read_as = T.StructType([T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType) for f in schemas.CATALOG])
+    reader = spark.read.schema(read_as).option("mode", "FAILFAST")
     if layout == "array":
         reader = reader.option("multiLine", "true")
-    return reader.json(path)
+    _check_single_values(spark.read.text(path, wholetext=layout == "array"))
+    return reader.json(path).select(*[_text_only(f.name) if f.name in texts else F.col(f.name) for f in schemas.CATALOG])
+
+
+def _text_only(name: str) -> Column:
+    value = F.col(name)
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
+        .when(kind == "STRING", F.variant_get(value, "$", "string"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"{name} must be text, but is "), kind)).cast("string"))
+        .alias(name)
+    )
+
+
+def _check_single_values(documents: DataFrame) -> None:
+    """Fail if anything follows a document's JSON value, which the reader would pass over."""
+    framed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(',"#end"]')), "array<string>")
+    single = F.coalesce((F.size(framed) == 2) & (F.get(framed, F.lit(1)) == "#end"), F.lit(False))
+    if not documents.where((F.trim("value") != "") & ~single).isEmpty():
+        raise ValueError("the catalog export holds text that is not part of its JSON values")
 
 
 def materialise(df: DataFrame) -> DataFrame:
