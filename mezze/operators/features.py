@@ -355,6 +355,15 @@ def training_matrix(
     return joined.select(*cols, F.col("target"))
 
 
+def labelled_matrix(
+    catalog: DataFrame, reviews: DataFrame, users: DataFrame, trends: DataFrame, codes: PipelineModel | None = None
+) -> DataFrame:
+    """The whole catalog's scoring matrix with the target, null without rated reviews. Its labelled rows are the training matrix."""
+    codes = codes or fit_category_codes(catalog)
+    joined, cols = _assemble(structured_features(catalog, codes), review_side(reviews, users), trends, "left")
+    return joined.select(*cols, F.col("target"))
+
+
 def scoring_matrix(
     catalog: DataFrame,
     reviews: DataFrame,

@@ -40,21 +40,37 @@ def split_matrix(src: Inputs, codes=None) -> DataFrame:
     """The training matrix with its seeded split, written to the shared folder so fits do not replay the joins."""
     codes = codes or fe.fit_category_codes(src.catalog)
     matrix = fe.training_matrix(src.catalog, src.reviews, src.users, src.trends, codes=codes)
-    return cut_lineage(md.train_test_split(matrix))
+    return md.train_test_split(cut_lineage(matrix))
 
 
 def train(src: Inputs) -> tuple[RatingModel, DataFrame]:
     codes = fe.fit_category_codes(src.catalog)
     split = split_matrix(src, codes)
-    scorer = md.fit_scorer(split, estimator=md.regressor(minInstancesPerNode=MIN_LEAF_ROWS))
-    return RatingModel(codes, scorer), split
+    return RatingModel(codes, _fit(split)), split
+
+
+def train_and_score(src: Inputs) -> tuple[RatingModel, DataFrame]:
+    """A new model and its predictions for the whole catalog, both from one feature table."""
+    codes = fe.fit_category_codes(src.catalog)
+    features = cut_lineage(fe.labelled_matrix(src.catalog, src.reviews, src.users, src.trends, codes=codes))
+    bundle = RatingModel(codes, _fit(md.train_test_split(features.where("target is not null"))))
+    return bundle, predicted_ratings(bundle, features)
+
+
+def _fit(split: DataFrame):
+    return md.fit_scorer(split, estimator=md.regressor(minInstancesPerNode=MIN_LEAF_ROWS))
+
+
+def predicted_ratings(bundle: RatingModel, features: DataFrame) -> DataFrame:
+    """Clamped predicted ratings (id, predicted_rating) for the rows of a feature table."""
+    scored = md.raw_predictions(bundle.scorer, features)
+    return scored.select(F.col("restaurant_id").alias("id"), md.clamp_rating(F.col("prediction")).alias("predicted_rating"))
 
 
 def score(bundle: RatingModel, src: Inputs, ids: DataFrame | None = None) -> DataFrame:
     """Clamped predicted ratings (id, predicted_rating) for catalog rows, or for ``ids.restaurant_id``."""
     feats = fe.scoring_matrix(src.catalog, src.reviews, src.users, src.trends, ids=ids, codes=bundle.codes)
-    scored = md.raw_predictions(bundle.scorer, feats)
-    return scored.select(F.col("restaurant_id").alias("id"), md.clamp_rating(F.col("prediction")).alias("predicted_rating"))
+    return predicted_ratings(bundle, feats)
 
 
 # ---------------------------------------------------------------- registered jobs
@@ -82,9 +98,7 @@ def tune_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    src = inputs(spark, tables_dir)
-    bundle, _ = train(src)
-    return score(bundle, src)
+    return train_and_score(inputs(spark, tables_dir))[1]
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,11 +113,8 @@ def rating_model_training(spark: SparkSession, tables_dir: str, model_path: str
     root = model_path or scratch_path(spark, "rating-model")
     model_store.save_model(spark, bundle, root)
     loaded = model_store.load_model(spark, root)
-    preds = score(loaded, src, ids=split.select("restaurant_id"))
-    joined = split.select("restaurant_id", "split", "target").join(
-        preds.withColumnRenamed("id", "restaurant_id"), "restaurant_id"
-    )
-    return md.regression_metrics(joined, prediction="predicted_rating")
+    scored = md.raw_predictions(loaded.scorer, split).withColumn("predicted_rating", md.clamp_rating(F.col("prediction")))
+    return md.regression_metrics(scored.select("split", "target", "predicted_rating"), prediction="predicted_rating")
 
 
 def load_or_train(spark: SparkSession, src: Inputs, model_path: str) -> tuple[RatingModel, str]:

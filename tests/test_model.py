@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from mezze.operators import features as fe
 from mezze.operators import model as md
 from mezze.plans import model_jobs as mj
 from mezze.sources import model_store
@@ -95,3 +97,12 @@ def test_fit_does_not_depend_on_input_layout(spark, sf001):
     a = md.raw_predictions(md.fit_scorer(split, estimator=est), split).toPandas().set_index("restaurant_id")
     b = md.raw_predictions(md.fit_scorer(split.repartition(5), estimator=est), split).toPandas().set_index("restaurant_id")
     assert np.array_equal(a.prediction.sort_index().to_numpy(), b.prediction.sort_index().to_numpy())
+
+
+def test_labelled_matrix_holds_both_matrices(spark, odd):
+    src = mj.inputs(spark, odd)
+    args = (src.catalog, src.reviews, src.users, src.trends)
+    whole = fe.labelled_matrix(*args).cache()
+    for part, want in ((whole.where("target is not null"), fe.training_matrix(*args)), (whole.drop("target"), fe.scoring_matrix(*args))):
+        rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+        assert part.select(*rounded).exceptAll(want.select(*rounded)).isEmpty() and part.count() == want.count()
