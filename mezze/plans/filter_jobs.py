@@ -7,9 +7,7 @@ no join and no shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mezze.functions.catalog import clean_fields
 from mezze.operators import filters as fl
 from mezze.sources import tables
 
@@ -42,39 +40,8 @@ def filter_ambiance(spark: SparkSession, tables_dir: str, terms=AMBIANCE_TERMS)
     return fl.filter_ambiance(tables.restaurants(spark, tables_dir), terms)
 
 
-def attribute_matches(catalog: DataFrame, terms) -> DataFrame:
-    """Catalog rows whose non-empty attributes contain a term case-insensitively, with the term.
-
-    One generate and filter over the catalog; no join.
-    """
-    attrs = F.col("attributes")
-    exploded = catalog.select("*", F.explode(F.array(*[F.lit(t) for t in terms])).alias("term"))
-    hit = attrs.isNotNull() & (attrs != "") & F.lower(attrs).contains(F.lower(F.col("term")))
-    return exploded.where(hit)
-
-
-def first_per_name(matches: DataFrame, group: str) -> DataFrame:
-    """For each ``group`` and name (null as 'Unknown'), the matching row with the smallest id.
-
-    ``min_by`` is a partial aggregate, so a name shared by many branches is
-    reduced map-side before the shuffle.
-    """
-    fields = ["id", "name", "cuisine", "location", "price_range", "rating", "amenities", "attributes"]
-    keyed = matches.withColumn("name_key", F.coalesce(F.col("name"), F.lit("Unknown")))
-    picked = keyed.groupBy(group, "name_key").agg(F.min_by(F.struct(*fields), F.col("id")).alias("hit"))
-    return picked.select(group, *[F.col("hit." + f).alias(f) for f in fields])
-
-
-def attribute_search(catalog: DataFrame, terms=ATTRIBUTE_TERMS) -> DataFrame:
-    """One row per term and restaurant name among catalog rows whose attributes hold the term."""
-    kept = first_per_name(attribute_matches(catalog, terms), "term")
-    return clean_fields(kept).select(
-        "term", "name", "id", "cuisine", "location", "price_range", "rating", "amenities", "attributes"
-    )
-
-
 def run_attribute_search(spark: SparkSession, tables_dir: str, terms=ATTRIBUTE_TERMS) -> DataFrame:
-    return attribute_search(tables.restaurants(spark, tables_dir), terms)
+    return fl.attribute_search(tables.restaurants(spark, tables_dir), terms)
 
 
 # Reference SQL, for DuckDB over the same tables.
