@@ -6,7 +6,7 @@ from collections import deque
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mezze.operators import ordering
@@ -44,7 +44,8 @@ def _fold_sorted(batches, window_us: int):
     """Fold rows arriving sorted by (client_id, segment, time, endpoint, request_id), batch after batch.
 
     The window state resets at every new (client, segment); a segment split
-    across Arrow batches carries its state over.
+    across Arrow batches carries its state over. Settled requests fill the
+    window, always admitted, and are not returned.
     """
     held: deque[int] = deque()
     current = None
@@ -56,6 +57,7 @@ def _fold_sorted(batches, window_us: int):
         segments = pdf["segment"].tolist()
         times = pdf["_t"].tolist()
         limits = pdf["_limit"].tolist()
+        settled = pdf["_settled"].to_numpy(dtype=bool)
         for i in range(n):
             key = (clients[i], segments[i])
             if key != current:
@@ -65,11 +67,11 @@ def _fold_sorted(batches, window_us: int):
             while held and t - held[0] >= window_us:
                 held.popleft()
             counts[i] = len(held)
-            ok = len(held) < limits[i]
+            ok = settled[i] or len(held) < limits[i]
             admitted[i] = ok
             if ok:
                 held.append(t)
-        yield pd.DataFrame(
+        folded = pd.DataFrame(
             {
                 "endpoint": pdf["endpoint"].to_numpy(),
                 "request_id": pdf["request_id"].to_numpy(),
@@ -79,6 +81,35 @@ def _fold_sorted(batches, window_us: int):
                 "admitted": admitted,
             }
         )
+        yield folded[~settled]
+
+
+def settled_counts(requests: DataFrame, window_us: int) -> DataFrame:
+    """Find the requests whose window count needs no replay.
+
+    ``requests`` has ``_t`` (microseconds) and ``_limit``. A request is surely
+    admitted when even all requests of the window before it stay below its
+    limit. Where that holds for a whole window, the plain count is the window
+    count: the request is ``_settled``, with ``_count``. Requests that are less
+    than a window away from a doubtful one are ``_contested``. Timelines are cut
+    into slices of ten windows that overlap by as much as these counts look at.
+    """
+    def slice_of(t: Column) -> Column:
+        return F.floor(t / (10 * window_us))
+
+    t = F.col("_t")
+    copies = requests.withColumn("_slice", F.explode(F.array_distinct(F.array(slice_of(t - window_us), slice_of(t + 2 * window_us)))))
+    by_time = Window.partitionBy("client_id", "_slice").orderBy("_t")
+    in_order = Window.partitionBy("client_id", "_slice").orderBy("_t", "endpoint", "request_id")
+    back = by_time.rangeBetween(1 - window_us, 0)
+    around = by_time.rangeBetween(1 - window_us, window_us - 1)
+    before = F.count(F.lit(1)).over(by_time.rangeBetween(1 - window_us, -1))
+    same_time_before = F.row_number().over(in_order) - F.rank().over(by_time)
+    counted = copies.withColumn("_count", (before + same_time_before).cast("int")).withColumn(
+        "_doubtful", F.count(F.lit(1)).over(back) > F.col("_limit")
+    )
+    judged = counted.withColumn("_settled", ~F.max("_doubtful").over(back)).withColumn("_contested", F.max("_doubtful").over(around))
+    return judged.where(F.col("_slice") == slice_of(t)).drop("_slice", "_doubtful")
 
 
 def rate_limit_audit(
@@ -89,28 +120,32 @@ def rate_limit_audit(
 ) -> DataFrame:
     """Replay the per-client limit over (endpoint, request_id, client_id, received_at) rows.
 
-    Each client's timeline is cut at gaps of at least the window, where the
-    fold's state is provably empty. Segments are hash-partitioned, sorted
-    within partitions and folded in one pass over Arrow batches, so a busy
-    client is spread over many tasks and no group is ever collected whole.
+    Where a client stays below its limits, plain window counts settle its
+    requests. The others are folded in order, together with those of the window
+    before them. That timeline is cut at gaps of at least the window, where the
+    fold's state is provably empty, and the segments are folded in sorted
+    partitions. Only a client that stays at its limit is one long segment.
     """
     limits = limits or {"search": SEARCH_LIMIT, "predict": PREDICT_LIMIT}
     limit_col = None
     for endpoint, n in limits.items():
         cond = F.col("endpoint") == endpoint
         limit_col = F.when(cond, n) if limit_col is None else limit_col.when(cond, n)
-    base = requests.select("endpoint", "request_id", "client_id", "received_at").withColumn(
-        "_limit", limit_col.otherwise(0)
-    )
-    segmented = ordering.gap_segments(base, "client_id", _AUDIT_ORDER, "received_at", window_seconds, chunk=chunk)
-    staged = segmented.withColumn("_t", F.unix_micros("received_at"))
     window_us = int(window_seconds * 1_000_000)
-    ordered = staged.repartition("client_id", "segment").sortWithinPartitions(
-        "client_id", "segment", "_t", "endpoint", "request_id"
+    base = requests.select("endpoint", "request_id", "client_id", "received_at").where("received_at is not null")
+    judged = settled_counts(base.withColumn("_limit", limit_col.otherwise(0)).withColumn("_t", F.unix_micros("received_at")), window_us)
+    settled = judged.where("_settled").select(
+        "endpoint", "request_id", "client_id", "received_at", F.col("_count").alias("window_count"), F.lit(True).alias("admitted")
     )
-    return ordered.select("endpoint", "request_id", "client_id", "received_at", "segment", "_t", "_limit").mapInPandas(
-        lambda it: _fold_sorted(it, window_us), schema=AUDIT_SCHEMA
+    contested = judged.where("_contested").drop("_count", "_contested")
+    segmented = ordering.gap_segments(contested, "client_id", _AUDIT_ORDER, "received_at", window_seconds, chunk=chunk)
+    ordered = segmented.repartition("client_id", "segment").sortWithinPartitions(
+        "client_id", "segment", "_t", "endpoint", "request_id"
     )
+    folded = ordered.select(
+        "endpoint", "request_id", "client_id", "received_at", "segment", "_t", "_limit", "_settled"
+    ).mapInPandas(lambda it: _fold_sorted(it, window_us), schema=AUDIT_SCHEMA)
+    return settled.unionByName(folded)
 
 
 def thread_history(messages: DataFrame, chunk: str = ordering.DEFAULT_CHUNK) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from mezze.operators import activity as act
 from mezze.plans import activity_jobs as aj
 from oracle import assert_matches
@@ -52,3 +54,18 @@ def test_hot_client_split_across_chunks_matches_single_fold(spark):
     counts, admitted = act.admit_in_order(t, lim, 60_000_000)
     want = {r[1]: (int(c), bool(a)) for r, c, a in zip(rows, counts, admitted)}
     assert got == want
+
+
+def test_steady_client_is_settled_without_replay(spark):
+    # 20 requests a minute for six hours, with one burst of 40 in the third.
+    base = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+    at = [3.0 * k for k in range(7200)] + [9000 + k / 4 for k in range(40)]
+    rows = [("search", k, "steady", base + dt.timedelta(seconds=s)) for k, s in enumerate(at)]
+    df = spark.createDataFrame(rows, "endpoint string, request_id long, client_id string, received_at timestamp")
+    judged = act.settled_counts(df.withColumn("_limit", F.lit(30)).withColumn("_t", F.unix_micros("received_at")), 60_000_000)
+    assert judged.where("_contested").count() < 200
+    rows.sort(key=lambda r: (r[3], r[1]))
+    counts, admitted = act.admit_in_order(np.array([int(r[3].timestamp() * 1_000_000) for r in rows]), np.full(len(rows), 30), 60_000_000)
+    got = {r.request_id: (r.window_count, r.admitted) for r in act.rate_limit_audit(df).collect()}
+    assert got == {r[1]: (int(c), bool(a)) for r, c, a in zip(rows, counts, admitted)}
+    assert not admitted.all()
