@@ -2,7 +2,7 @@
 
 Two lines are alike if the Jaccard similarity of their character shingles is ``SIMILARITY`` or more. Per line a
 MinHash signature is cut into bands; alike lines share at least one band with a probability of 99.8 % at the
-threshold, and more above it. Of the band keys only those that a Bloom filter finds possibly repeated are
+threshold, and more above it. Exact copies are found first, and count as one line here. Of the band keys only those that a Bloom filter finds possibly repeated are
 shuffled. The lines of a bucket are compared by their exact similarity, in blocks of about ``BLOCK`` lines. From a
 bucket of several blocks the first line of each group that was found goes on: it is compared with those that
 share another band as well, for ``TURNS`` other bands. Alike lines share about five bands, so few are missed,
@@ -36,6 +36,7 @@ BANDS = 12
 ROWS = 4
 BLOCK = 64
 TURNS = 3
+HEAVY = 1000
 _CHUNK_CHARS = 1 << 18
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
 
@@ -121,16 +122,11 @@ def _has_sign(line):
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the band keys to each line, once per batch for lines that repeat in it."""
-    kind = pa.list_(pa.int64())
+    """The band keys of each line."""
     for batch in batches:
-        lines, keys = batch.column("line").to_pylist(), batch.column("line_key").to_pylist()
-        first = {k: i for i, k in reversed(list(enumerate(keys)))}
-        bands = band_keys([lines[i] for i in first.values()])
-        column: list = [None] * len(lines)
-        for i, b in zip(first.values(), bands):
-            column[i] = b
-        yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in ("doc_id", "line_no", "line_key")} | {"bands": pa.array(column, kind)})
+        bands = band_keys(batch.column("line").to_pylist())
+        column = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel()))
+        yield pa.RecordBatch.from_arrays([batch.column("line_key"), column], ["line_key", "bands"])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -138,22 +134,34 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("line_key", F.xxhash64("line"))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join ``rows`` with ``groups``, which has one row per ``key`` and in ``n`` at least the number of its rows.
+
+    Fewer than ``HEAVY`` keys can hold more than that part of all rows each. Those are broadcast, so the rows of a very
+    frequent key stay where they are; the others are merged.
+    """
+    heavy = F.broadcast(groups.where(F.col("n") > n_rows / HEAVY))
+    light = groups.where(F.col("n") <= n_rows / HEAVY).hint("merge")
+    return rows.join(heavy, key).unionByName(rows.join(heavy.select(key), key, "left_anti").join(light, key))
+
+
 def _crowded(members: DataFrame) -> DataFrame:
     """The members of buckets with several lines, and the bucket's size. Of buckets with the same lines one is enough."""
     digest = F.bit_xor(F.xxhash64("line_key"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("line_key").alias("low"), digest.alias("digest"))
     chosen = stored(sizes.where("n > 1").groupBy("n", "low", "digest").agg(F.min("bucket").alias("bucket")).select("bucket", "n"), "shared-bands")
-    return stored(members.join(chosen, "bucket"), "shared-members")
+    return stored(_join_groups(members, chosen, "bucket", members.count()), "shared-members")
 
 
-def alike_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of alike but different lines. ``lines`` has line_key and bands."""
-    keys = lines.where("bands is not null").select("line_key", F.explode("bands").alias("bucket"))
-    maybe = possibly_repeated(keys.select("bucket"), keys.count()).maybe(F.col("bucket"))
+def alike_links(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links (a, b) between the keys of alike but different lines. ``lines`` has line_key and line, ``signed`` line_key
+    and bands. Both hold every line once; a few more copies do no harm."""
+    keys = signed.select("line_key", F.explode("bands").alias("bucket"))
+    maybe = possibly_repeated(keys.select("bucket"), signed.count() * BANDS).maybe(F.col("bucket"))
     members = _crowded(stored(keys.where(maybe).distinct(), "band-members"))
     wanted = members.select("line_key").distinct()
     among = possibly_among(wanted, wanted.count()).maybe(F.col("line_key"))
-    texts = stored(_lines(docs).select("line_key", "line").where(among).dropDuplicates(["line_key"]), "candidate-lines")
+    texts = stored(lines.select("line_key", "line").where(among).dropDuplicates(["line_key"]), "candidate-lines")
     dealt = F.pmod(F.xxhash64("line_key"), F.ceil(F.col("n") / BLOCK))
     judged = _judge(members.withColumn("block", dealt), texts)
     links = [judged]
@@ -161,8 +169,8 @@ def alike_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
     large = members.where(F.col("n") > BLOCK).select("bucket").distinct()
     members = stored(judged.where("line_key = first").join(large, "bucket", "left_semi").select("bucket", "line_key"), "shared-members")
     if not members.isEmpty():
-        signed = lines.where("bands is not null").select("line_key", "bands").join(members.select("line_key").distinct(), "line_key", "left_semi")
-        members = stored(members.join(signed.dropDuplicates(["line_key"]), "line_key"), "signed-members")
+        theirs = signed.join(members.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"])
+        members = stored(members.join(theirs, "line_key"), "signed-members")
         for turn in range(1, TURNS + 1):
             other = (F.array_position("bands", F.col("bucket")) - 1 + turn) % BANDS
             links.append(_judge(members.select("bucket", F.get("bands", other).alias("block"), "line_key"), texts))
@@ -171,7 +179,7 @@ def alike_links(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _judge(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the lines of each block: bucket, line_key and first, the key of the first line of its group."""
-    blocks = members.join(texts, "line_key").select("bucket", F.col("block").cast("long").alias("block"), "line_key", "line")
+    blocks = members.join(texts.hint("merge"), "line_key").select("bucket", F.col("block").cast("long").alias("block"), "line_key", "line")
     blocks = blocks.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "line_key")
     return stored(blocks.mapInArrow(_judged_blocks, "bucket long, line_key long, first long"), "judged-lines")
 
@@ -179,13 +187,26 @@ def _judge(members: DataFrame, texts: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, text without the lines that repeat an earlier one, n_lines and n_dropped."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = stored(_lines(docs).mapInArrow(_signed_lines, "doc_id long, line_no int, line_key long, bands array<long>"), "lines")
-    roots = components(alike_links(docs, lines))
-    placed = lines.select("doc_id", "line_no", "line_key").join(roots, F.col("line_key") == F.col("node"), "left")
-    placed = stored(placed.select("doc_id", "line_no", F.coalesce("root", "line_key").alias("root")), "placed-lines")
-    groups = placed.groupBy("root").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = stored(groups.select("root", "first"), "line-groups")
-    later = placed.join(groups, "root").where(F.struct("doc_id", "line_no") != F.col("first"))
+    lines = stored(_lines(docs).select("doc_id", "line_no", "line_key"), "lines")
+    n_lines = lines.count()
+    place = F.struct("doc_id", "line_no")
+    again = possibly_repeated(lines.select("line_key"), n_lines).maybe(F.col("line_key"))
+    copies = stored(lines.where(again).groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("n")), "copied-lines")
+    # Of exact copies the first alone is compared with other lines.
+    first = possibly_among(copies.select(F.xxhash64("line_key", "first.doc_id", "first.line_no").alias("key")), copies.count())
+    different = _lines(docs).where(~again | first.maybe(F.xxhash64("line_key", "doc_id", "line_no")))
+    signed = stored(different.select("line_key", "line").mapInArrow(_signed_lines, "line_key long, bands array<long>"), "signed-lines")
+    roots = components(alike_links(different, signed))
+    linked = roots.select("node").union(roots.select("root").distinct())
+    alike = possibly_among(linked, linked.count()).maybe(F.col("line_key"))
+    touched = stored(lines.withColumn("again", again).where(F.col("again") | alike), "touched-lines")
+    known = copies.unionByName(touched.where("not again").select("line_key", place.alias("first"), F.lit(1).cast("long").alias("n")))
+    known = known.join(roots.hint("merge"), F.col("line_key") == F.col("node"), "left")
+    known = stored(known.select("line_key", "first", "n", F.coalesce("root", "line_key").alias("root")), "known-lines")
+    groups = stored(known.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1"), "line-groups")
+    firsts = _join_groups(known.select("root", "line_key", F.col("n").alias("copies")), groups, "root", n_lines)
+    firsts = stored(firsts.select("line_key", "first", F.col("copies").alias("n")), "first-places")
+    later = _join_groups(touched, firsts, "line_key", n_lines).where(place != F.col("first"))
     dropped = later.groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set("line_no").alias("dropped"))
     dropped = stored(dropped, "dropped-lines")
     # Documents that lose no line pass straight through. The others are merged, as their number grows with the corpus.
