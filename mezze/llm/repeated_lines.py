@@ -89,9 +89,12 @@ def similarity(a: set[str], b: set[str]) -> float:
 def join_alike(keys: list[int], lines: list[str]) -> list[int]:
     """For each line the key of the first one that it is alike to, directly or through others of the list."""
     sets, groups = [_shingles(x) for x in lines], [[i] for i in range(len(lines))]
+    sizes = [len(x) for x in sets]
     for i in range(1, len(lines)):
         for j in range(i):
-            if groups[i] is not groups[j] and similarity(sets[i], sets[j]) >= SIMILARITY:
+            # Sets whose sizes differ too much need no comparison: the similarity is at most the sizes' ratio.
+            near = min(sizes[i], sizes[j]) / max(sizes[i], sizes[j]) >= SIMILARITY
+            if near and groups[i] is not groups[j] and similarity(sets[i], sets[j]) >= SIMILARITY:
                 groups[j].extend(groups[i])
                 for k in groups[i]:
                     groups[k] = groups[j]
