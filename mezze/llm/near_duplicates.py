@@ -90,8 +90,8 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """One row per document: doc_id, text_key (a hash of its text), fp (long), component_id (the smallest
-    doc_id reachable, itself included) and component_size."""
+    """One row per document: doc_id, text_key (a hash of its text), fp (long), root (the smallest fingerprint of its
+    group, which no other group has), component_id (the smallest doc_id reachable, itself included) and component_size."""
 
     def make():
         return lambda texts: {"fp": np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)}
@@ -104,24 +104,25 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int
         "fp", F.coalesce("root", "fp").alias("root"), "first_id", "n"
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("component_size"))
-    named = stored(rooted.select("fp", "root").join(groups, "root").drop("root"), "components")
-    return rows.join(named, "fp").select("doc_id", "text_key", "fp", "component_id", "component_size")
+    named = stored(rooted.select("fp", "root").join(groups, "root"), "components")
+    return rows.join(named, "fp").select("doc_id", "text_key", "fp", "root", "component_id", "component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` with one left of each group, the one with the smallest doc_id, with all columns."""
+    """The rows of ``docs`` with one left of each group, the one with the smallest doc_id, with all columns.
+    Ids may be missing or repeat: groups are told apart by their fingerprints."""
     grouped = (
         group_near_duplicates(docs, shingle, distance)
         .where("component_size > 1")
         .groupBy("doc_id", "text_key")
-        .agg(F.min("component_id").alias("component_id"), F.lit(True).alias("grouped"))
+        .agg(F.min("root").alias("root"))
     )
     grouped = stored(grouped, "near-duplicates").alias("g")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     same = F.col("row.doc_id").eqNullSafe(F.col("g.doc_id")) & (rows["text_key"] == F.col("g.text_key"))
-    joined = rows.join(grouped, same, "left").select("row", "component_id", "grouped")
-    first = joined.where("grouped").groupBy("component_id").agg(F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row")).alias("first"))
-    return joined.where("grouped is null").select("row.*").unionByName(first.select("first.row.*"))
+    joined = rows.join(grouped, same, "left").select("row", "root")
+    first = joined.where("root is not null").groupBy("root").agg(F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "row")).alias("first"))
+    return joined.where("root is null").select("row.*").unionByName(first.select("first.row.*"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
