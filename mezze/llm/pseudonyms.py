@@ -11,6 +11,10 @@ telephone number; the last three parts of a network address; the day within 1902
 social security number but its first; letters and digits before the @ of an address. What fails its
 validation, such as a number with a wrong check digit, is no personal data and stays.
 
+A card number may stand among other numbers, such as its expiry date or security code. Where a row of numbers fails
+the check as a whole, its parts that begin and end with a number are tested too. In such a part every number has
+three digits or more, as on a card.
+
 A null text stays null. Everything is computed in SQL expressions, row by row, without a shuffle.
 """
 
@@ -33,7 +37,11 @@ DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}
 PHONE = r"(?:(?<![\d+])\+\d{1,3}[ .-]?)?(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)"
-PERSONAL = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
+NO_CARD = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL))
+PERSONAL = f"{NO_CARD}|{CARD}"
+#: From the start of each number on, as many whole numbers as a card may have digits.
+NUMBERS = r"(?<![\d-])(?=(\d(?:[ -]?\d){12,18}(?!\d)))"
+CARD_PART = r"^\d{3,}(?:[ -]\d{3,})*$"
 _INT = "int"
 
 
@@ -173,14 +181,36 @@ def pseudonym(written: Column, key: str = KEY) -> Column:
     )
 
 
+def _card_within(numbers: Column) -> Column:
+    """The longest valid card number that ``numbers`` begins with, or null."""
+    ends = F.filter(F.sequence(F.length(numbers), F.lit(13), F.lit(-1)), lambda n: F.substring(numbers, n + 1, F.lit(1)).isin("", " ", "-"))
+    parts = F.transform(ends, lambda n: F.substring(numbers, F.lit(1), n))
+    return F.get(F.filter(parts, lambda p: p.rlike(CARD_PART) & (F.size(_digits(p)) >= 13) & (_luhn(_digits(p)) == 0)), F.lit(0))
+
+
+def _personal(text: Column, found: Column) -> Column:
+    """The pattern of the personal data in ``text``, where ``PERSONAL`` has ``found`` some. If that took numbers for a card
+    that are none, the valid card numbers of the text stand in the pattern themselves."""
+    like_cards = F.filter(found, lambda v: _whole(CARD, v) & ~_whole(NO_CARD, v))
+    valid = F.filter(like_cards, lambda v: _luhn(_digits(v)) == 0)
+    within = F.filter(F.transform(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(1)), _card_within), lambda c: c.isNotNull())
+    # In falling order a number comes before those that it begins with.
+    cards = F.array_join(F.reverse(F.array_sort(F.array_union(valid, within))), "|")
+    named = F.when(cards == "", F.lit(NO_CARD)).otherwise(F.concat(F.lit(NO_CARD + r"|(?<![\d-])(?:"), cards, F.lit(r")(?!\d)")))
+    return F.when(F.size(like_cards) > F.size(valid), named).otherwise(F.lit(PERSONAL))
+
+
 def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and how many values were. Returns doc_id, text and n_replaced."""
     # All personal data has a digit or an @; looking for one first spares most texts the long pattern.
     found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
     found = docs.select("doc_id", "text", found.alias("found"))
+    found = found.select("doc_id", "text", "found", F.when(F.size("found") > 0, _personal(F.col("text"), F.col("found"))).alias("pattern"))
+    again = F.when(F.col("pattern") != PERSONAL, F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).otherwise(F.col("found"))
+    found = found.select("doc_id", "text", "pattern", again.alias("found"))
     new = F.transform("found", lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
-    named = found.select("doc_id", "text", F.when(F.size("found") > 0, new).alias("values"))
-    between = F.split("text", PERSONAL, -1)
+    named = found.select("doc_id", "text", "pattern", F.when(F.size("found") > 0, new).alias("values"))
+    between = F.split("text", F.col("pattern"), -1)
     written = F.transform("values", lambda v: F.coalesce(v["new"], v["old"]))
     joined = F.array_join(F.zip_with(between, written, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     replaced = F.size(F.filter("values", lambda v: v["new"].isNotNull()))
