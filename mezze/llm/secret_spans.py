@@ -6,6 +6,10 @@ and decoded in turn until nothing is left to unwrap. A layer that repeats one ar
 again. Every character of a layer knows which characters of the document it came from, so spans
 always refer to the document.
 
+Base64 may follow or precede other letters and signs of its alphabet, as in a path. A run that is no text as a whole is
+therefore decoded from each of its first four characters on, which covers every possible start, and each longer part that
+is text becomes a layer. Lines of base64 are read one by one, and also joined, as base64 is often wrapped.
+
 Three kinds of secrets are told apart: values assigned to a name such as ``password`` or ``api_key``
 (``assign``), access key ids (``access``) and long hexadecimal numbers (``hex``). A null text counts as empty.
 Compressed data that unpacks to more than ``MAX_UNPACKED`` bytes is taken for a decompression bomb, not for text.
@@ -14,10 +18,9 @@ Compressed data that unpacks to more than ``MAX_UNPACKED`` bytes is taken for a
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,15 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+_DIGIT = re.compile(r"[A-Za-z0-9+/_-]")
+#: How gzip and zlib data begin in base64.
+_PACKED = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
+#: UTF-8 without control characters, as long as the shortest secret at least.
+_TEXT = re.compile(
+    rb"(?:[\x09-\x0d\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
+    rb"|\xed[\x80-\x9f][\x80-\xbf]|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){16,}"
+)
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 #: For each character of a layer the span of the document it came from; None for the document itself.
@@ -89,6 +101,15 @@ def _as_text(data: bytes) -> str | None:
     return None if not text or _CONTROL.search(text) else text
 
 
+def _unpacks(data: bytes) -> bool:
+    """Whether ``data`` can be the beginning of gzip or zlib data."""
+    try:
+        zlib.decompressobj(wbits=47).decompress(data, 1024)
+    except zlib.error:
+        return False
+    return True
+
+
 def _unpacked(data: bytes) -> bytes | None:
     """What gzip or zlib data holds."""
     if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
@@ -101,6 +122,37 @@ def _unpacked(data: bytes) -> bytes | None:
     return out if unpack.eof else None
 
 
+def _bytes(digits: str) -> bytes:
+    """Decode base64 of either alphabet; a last digit that makes no byte is left out."""
+    digits = digits[:-1] if len(digits) % 4 == 1 else digits
+    return base64.b64decode(digits + "=" * (-len(digits) % 4), b"-_" if "-" in digits or "_" in digits else None)
+
+
+def _from_base64(digits: str, at: Sequence[int], end: int, origin: Origin) -> Iterator[tuple[str, Origin]]:
+    """The texts within base64 ``digits``, which stand at the places ``at`` of a layer, up to its place ``end``."""
+
+    def layer(inner: str, first: int, skipped: int) -> tuple[str, Origin]:
+        # Byte k lies in the characters from 4k/3 on; a letter may have several bytes.
+        places, k = [], skipped
+        for c in inner:
+            n = len(c.encode())
+            places.append(_place(origin, at[first + k * 4 // 3], at[first - (-(k + n) * 4 // 3) - 1] + 1))
+            k += n
+        return inner, places
+
+    if len(digits) % 4 != 1 and (inner := _as_text(_bytes(digits))):
+        yield layer(inner, 0, 0)
+        return
+    for first in range(4):
+        yield from (layer(m[0].decode(), first, m.start()) for m in _TEXT.finditer(_bytes(digits[first:])))
+    for start in _PACKED.finditer(digits):
+        # The beginning tells nearly always that it is no compressed data.
+        if _unpacks(_bytes(digits[start.start() : start.start() + 1024])):
+            packed = _unpacked(_bytes(digits[start.start() :]))
+            if packed and (inner := _as_text(packed)):
+                yield inner, [_place(origin, at[start.start()], end)] * len(inner)
+
+
 def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
     """The layers directly below this one."""
     if "%" in text and (layer := _unescaped(text, origin, _URL, 3, _from_url)):
@@ -108,23 +160,10 @@ def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
     if "\\u" in text and (layer := _unescaped(text, origin, _UNICODE, 6, _from_unicode)):
         yield layer
     for run in _BASE64.finditer(text):
-        digits = run[0].rstrip("=")
-        if len(digits) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(digits + "=" * (-len(digits) % 4), b"-_" if "-" in digits or "_" in digits else None)
-        except binascii.Error:
-            continue
-        if inner := _as_text(data):
-            # Byte k lies in the characters from 4k/3 on; a letter may have several bytes.
-            places, at = [], 0
-            for c in inner:
-                n = len(c.encode())
-                places.append(_place(origin, run.start() + at * 4 // 3, min(run.start() + -(-(at + n) * 4 // 3), run.end())))
-                at += n
-            yield inner, places
-        elif (packed := _unpacked(data)) and (inner := _as_text(packed)):
-            yield inner, [_place(origin, *run.span())] * len(inner)
+        yield from _from_base64(run[0].rstrip("="), range(*run.span()), run.end(), origin)
+    for run in _WRAPPED.finditer(text):
+        places = [run.start() + m.start() for m in _DIGIT.finditer(run[0])]
+        yield from _from_base64("".join(_DIGIT.findall(run[0])), places, run.end(), origin)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
