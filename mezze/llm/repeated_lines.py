@@ -2,11 +2,11 @@
 
 Two lines are alike if the Jaccard similarity of their character shingles is ``SIMILARITY`` or more. Per line a
 MinHash signature is cut into bands; alike lines share at least one band with a probability of 99.8 % at the
-threshold, and more above it. Exact copies are found first, and count as one line here. Of the band keys only those that a Bloom filter finds possibly repeated are
-shuffled. The lines of a bucket are compared by their exact similarity, in blocks of about ``BLOCK`` lines. From a
-bucket of several blocks the first line of each group that was found goes on: it is compared with those that
-share another band as well, for ``TURNS`` other bands. Alike lines share about five bands, so few are missed,
-and the comparisons do not grow with the square of a bucket.
+threshold, and more above it. Exact copies are found first, and count as one line here. Of the band keys only those
+that a Bloom filter finds possibly repeated are shuffled. All different lines of a bucket are compared with each other by
+their exact similarity, so nothing is missed there, however large the bucket. A bucket of more than ``BLOCK`` lines is
+dealt into parts of about that size, and each pair of parts is compared on its own: no task holds a whole bucket, but the
+comparisons grow with the square of its different lines.
 
 Alike lines are linked to groups by union-find. Of each group the line that comes first, by doc_id and
 position, stays, and all others are removed from their documents.
@@ -18,7 +18,6 @@ null text stays null. Rows that share an id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +33,11 @@ SHINGLE = 8
 SIMILARITY = 0.8
 BANDS = 12
 ROWS = 4
-BLOCK = 64
-TURNS = 3
+BLOCK = 512
+FEW = 24
 HEAVY = 1000
 _CHUNK_CHARS = 1 << 18
+_COLUMNS = 1 << 12
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
 
 
@@ -86,33 +86,73 @@ def similarity(a: set[str], b: set[str]) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def join_alike(keys: list[int], lines: list[str]) -> list[int]:
-    """For each line the key of the first one that it is alike to, directly or through others of the list."""
+def _shared_shingles(sets: list[set[str]]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    holders: dict[str, list[int]] = {}
+    for i, shingles in enumerate(sets):
+        for x in shingles:
+            holders.setdefault(x, []).append(i)
+    held = [h for h in holders.values() if len(h) > 1]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, len(held), _COLUMNS):
+        some = held[at : at + _COLUMNS]
+        marks = np.zeros((len(sets), len(some)), np.float32)
+        marks[np.concatenate(some), np.repeat(np.arange(len(some)), [len(h) for h in some])] = 1
+        both += marks @ marks.T
+    return both.astype(np.float64)
+
+
+def _join_many(keys: list[int], lines: list[str], parts: list[int] | None) -> list[int]:
+    """``join_alike`` for long lists, by matrices."""
+    sets = [_shingles(x) for x in lines]
+    both, sizes = _shared_shingles(sets), np.array([len(x) for x in sets], np.float64)
+    alike = both / (sizes[:, None] + sizes - both) >= SIMILARITY
+    if parts:
+        alike &= np.not_equal.outer(parts, parts)
+    first = np.full(len(lines), -1)
+    for i in range(len(lines)):
+        new = np.array([i] if first[i] < 0 else [], int)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(alike[new].any(0) & (first < 0))
+    return [keys[i] for i in first]
+
+
+def join_alike(keys: list[int], lines: list[str], parts: list[int] | None = None) -> list[int]:
+    """For each line the key of the first one that it is alike to, directly or through others of the list. With ``parts``
+    only lines of different parts are compared."""
+    if len(lines) > FEW:
+        return _join_many(keys, lines, parts)
     sets, groups = [_shingles(x) for x in lines], [[i] for i in range(len(lines))]
     sizes = [len(x) for x in sets]
     for i in range(1, len(lines)):
+        # Sets whose sizes differ too much need no comparison: the similarity is at most the sizes' ratio.
+        least, most = sizes[i] * SIMILARITY, sizes[i] / SIMILARITY
         for j in range(i):
-            # Sets whose sizes differ too much need no comparison: the similarity is at most the sizes' ratio.
-            near = min(sizes[i], sizes[j]) / max(sizes[i], sizes[j]) >= SIMILARITY
-            if near and groups[i] is not groups[j] and similarity(sets[i], sets[j]) >= SIMILARITY:
-                groups[j].extend(groups[i])
-                for k in groups[i]:
-                    groups[k] = groups[j]
-    return [keys[min(g)] for g in groups]
+            if groups[i] is groups[j] or not least <= sizes[j] <= most or parts and parts[i] == parts[j]:
+                continue
+            if similarity(sets[i], sets[j]) >= SIMILARITY:
+                one, other = sorted((groups[i], groups[j]), key=len)
+                other.extend(one)
+                for k in one:
+                    groups[k] = other
+    firsts = {id(g): keys[min(g)] for g in groups}
+    return [firsts[id(g)] for g in groups]
 
 
 def _judged_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge the lines of each block. Rows of a block follow each other; one may go on in the next batch."""
+    """Links between the lines of each block. Rows of a block follow each other; one may go on in the next batch."""
 
     def judged(block: list[tuple]) -> pa.RecordBatch:
-        bucket, _, keys, lines = zip(*block)
-        columns = {"bucket": bucket, "line_key": keys, "first": join_alike(list(keys), list(lines))}
-        return pa.RecordBatch.from_pydict({n: pa.array(v, pa.int64()) for n, v in columns.items()})
+        _, low, high, parts, keys, lines = zip(*block)
+        firsts = join_alike(list(keys), list(lines), list(parts) if low[0] != high[0] else None)
+        linked = [(a, b) for a, b in zip(keys, firsts) if a != b]
+        return pa.RecordBatch.from_pydict({n: pa.array([x[k] for x in linked], pa.int64()) for k, n in enumerate("ab")})
 
     block: list[tuple] = []
     for batch in batches:
-        for row in zip(*(batch.column(n).to_pylist() for n in ("bucket", "block", "line_key", "line"))):
-            if block and block[0][:2] != row[:2]:
+        for row in zip(*(batch.column(n).to_pylist() for n in ("bucket", "low", "high", "part", "line_key", "line"))):
+            if block and block[0][:3] != row[:3]:
                 yield judged(block)
                 block = []
             block.append(row)
@@ -165,26 +205,14 @@ def alike_links(lines: DataFrame, signed: DataFrame) -> DataFrame:
     wanted = members.select("line_key").distinct()
     among = possibly_among(wanted, wanted.count()).maybe(F.col("line_key"))
     texts = stored(lines.select("line_key", "line").where(among).dropDuplicates(["line_key"]), "candidate-lines")
-    dealt = F.pmod(F.xxhash64("line_key"), F.ceil(F.col("n") / BLOCK))
-    judged = _judge(members.withColumn("block", dealt), texts)
-    links = [judged]
-    # In buckets of several blocks the first line of each group found so far is still to be compared with the others.
-    large = members.where(F.col("n") > BLOCK).select("bucket").distinct()
-    members = stored(judged.where("line_key = first").join(large, "bucket", "left_semi").select("bucket", "line_key"), "shared-members")
-    if not members.isEmpty():
-        theirs = signed.join(members.select("line_key").distinct(), "line_key", "left_semi").dropDuplicates(["line_key"])
-        members = stored(members.join(theirs, "line_key"), "signed-members")
-        for turn in range(1, TURNS + 1):
-            other = (F.array_position("bands", F.col("bucket")) - 1 + turn) % BANDS
-            links.append(_judge(members.select("bucket", F.get("bands", other).alias("block"), "line_key"), texts))
-    return reduce(DataFrame.unionByName, links).where("line_key <> first").select(F.col("line_key").alias("a"), F.col("first").alias("b"))
-
-
-def _judge(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare the lines of each block: bucket, line_key and first, the key of the first line of its group."""
-    blocks = members.join(texts.hint("merge"), "line_key").select("bucket", F.col("block").cast("long").alias("block"), "line_key", "line")
-    blocks = blocks.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "line_key")
-    return stored(blocks.mapInArrow(_judged_blocks, "bucket long, line_key long, first long"), "judged-lines")
+    n_parts = F.ceil(F.col("n") / BLOCK)
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("line_key"), n_parts))
+    # Every part meets every other one, and itself.
+    dealt = dealt.select("bucket", "line_key", "part", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)).alias("other"))
+    dealt = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    blocks = dealt.join(texts.hint("merge"), "line_key").select("bucket", "low", "high", "part", "line_key", "line")
+    blocks = blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "line_key")
+    return stored(blocks.mapInArrow(_judged_blocks, "a long, b long"), "alike-lines")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
