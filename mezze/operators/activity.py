@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections import deque
 
 import numpy as np
@@ -9,7 +10,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mezze.functions import text as tx
 from mezze.operators import ordering
+from mezze.operators import requests as rq
+from mezze.schemas import ENTITY_FIELDS
 
 WINDOW_SECONDS = 60
 SEARCH_LIMIT = 30
@@ -161,6 +165,51 @@ def thread_history(messages: DataFrame, chunk: str = ordering.DEFAULT_CHUNK) ->
     return numbered.select("thread_id", "turn", "request_id", "received_at", F.col("query").alias("message"))
 
 
+def follow_up_context(messages: DataFrame, entities: DataFrame, chunk: str = ordering.DEFAULT_CHUNK) -> DataFrame:
+    """Each turn of a thread with the entities it may build on, and the retrieval text they give.
+
+    ``messages`` are those of ``thread_history``, ``entities`` the requests' own ones. An entity that a turn does not set
+    is taken from the nearest earlier turn that sets it, each on its own.
+    """
+    own = [F.when(tx.is_set(F.col(c)), F.col(c)).alias(f"own_{c}") for c in ENTITY_FIELDS]
+    turns = messages.select("thread_id", "request_id", "received_at", "query").join(entities.select("request_id", *own), "request_id", "left")
+    order = ("received_at", "request_id")
+    numbered = ordering.number_within_key(turns, "thread_id", order, "received_at", out="turn", chunk=chunk)
+    known = ordering.carry_forward(numbered, "thread_id", order, "received_at", {f"own_{c}": c for c in ENTITY_FIELDS}, chunk=chunk)
+    inherited = [F.when(F.col(c).isNotNull() & F.col(f"own_{c}").isNull(), 1).otherwise(0) for c in ENTITY_FIELDS]
+    text, _ = rq.rewrite_columns(*map(F.col, ("query", "cuisine", "location", "ambiance")))
+    return known.select(
+        "thread_id", "turn", "request_id", *ENTITY_FIELDS,
+        functools.reduce(Column.__add__, inherited).alias("n_inherited"), text.alias("retrieval_text"),
+    )
+
+
+def reconcile_log(verdicts: DataFrame, audit: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """Compare the status that each request should have got with the one in the access log.
+
+    ``verdicts`` are the checked requests of both endpoints with restaurant_id, ``audit`` the rate limit's decisions on the valid ones.
+    """
+    asked = verdicts.join(audit.select("endpoint", "request_id", "admitted"), ["endpoint", "request_id"], "left")
+    listed = catalog.select(F.col("id").alias("restaurant_id"), F.lit(True).alias("listed"))
+    is_search = F.col("endpoint") == "search"
+    expected = (
+        F.when(~F.col("valid"), 422)
+        .when(~F.col("admitted"), F.when(is_search, 500).otherwise(429))
+        .when(~is_search & F.col("listed").isNull(), 404)
+        .otherwise(200)
+    )
+    asked = asked.join(listed, "restaurant_id", "left").select("endpoint", "request_id", expected.alias("expected_status"))
+    served = log.where(F.col("endpoint").isin(*SERVED)).select(F.substring("endpoint", 2, 99).alias("endpoint"), "request_id", F.col("status").alias("logged_status"))
+    both = asked.join(served.dropDuplicates(["endpoint", "request_id"]), ["endpoint", "request_id"], "full")
+    outcome = (
+        F.when(F.col("expected_status").isNull(), "unrequested")
+        .when(F.col("logged_status").isNull(), "unlogged")
+        .when(F.col("expected_status") == F.col("logged_status"), "agrees")
+        .otherwise("differs")
+    )
+    return both.select("endpoint", "request_id", "expected_status", "logged_status", outcome.alias("outcome"))
+
+
 SERVED = ("/search", "/predict")
 
 

@@ -43,6 +43,25 @@ def number_within_key(df: DataFrame, key: str, order: Sequence[str], ts: str, ou
     return numbered.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_chunk", "_local", "_offset")
 
 
+def carry_forward(df: DataFrame, key: str, order: Sequence[str], ts: str, columns: dict[str, str],
+                  chunk: str = DEFAULT_CHUNK) -> DataFrame:
+    """For each column of ``columns`` add the one it names: the last non-null value in ``order`` up to the row, itself included.
+
+    Within a (key, chunk) a running window finds it. Where the chunk has none yet, it is the last one of the key's
+    earlier chunks, of which each leaves a single row.
+    """
+    tagged = with_chunk(df, ts, chunk)
+    local = Window.partitionBy(key, "_chunk").orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    tagged = tagged.withColumns({f"_local_{c}": F.last(c, ignorenulls=True).over(local) for c in columns})
+    place = F.struct(*_cols(order))
+    left = tagged.groupBy(key, "_chunk").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"_left_{c}") for c in columns])
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    left = left.select(key, "_chunk", *[F.last(f"_left_{c}", ignorenulls=True).over(before).alias(f"_carried_{c}") for c in columns])
+    known = {out: F.coalesce(f"_local_{c}", f"_carried_{c}") for c, out in columns.items()}
+    helpers = [f"_{part}_{c}" for part in ("local", "carried") for c in columns]
+    return tagged.join(left, [key, "_chunk"]).withColumns(known).drop("_chunk", *helpers)
+
+
 def gap_segments(df: DataFrame, key: str, order: Sequence[str], ts: str, gap_seconds: float,
                  out: str = "segment", chunk: str = DEFAULT_CHUNK) -> DataFrame:
     """Split each key's timeline where a row follows the previous one by ``gap_seconds`` or more.

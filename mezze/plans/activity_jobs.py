@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mezze.operators import activity as act
 from mezze.operators import requests as rq
+from mezze.plans.request_jobs import REQUEST_VALIDATION_SQL, REWRITE_QUERIES_SQL
+from mezze.session import cut_lineage
 from mezze.sources import tables
 
 
@@ -35,6 +37,23 @@ def thread_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.thread_history(admitted_messages(spark, tables_dir))
 
 
+def follow_up_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of the thread histories with the entities of its conversation so far and its retrieval text."""
+    messages = cut_lineage(admitted_messages(spark, tables_dir))
+    return act.follow_up_context(messages, rq.request_entities(messages.select("request_id"), tables.entity_replies(spark, tables_dir)))
+
+
+def service_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search and prediction request with the status it should have got and the one logged."""
+    catalog = tables.restaurants(spark, tables_dir)
+    search = rq.validate_search(tables.search_requests(spark, tables_dir)).withColumn("restaurant_id", F.lit(None).cast("long"))
+    predict = rq.validate_predict(tables.predict_requests(spark, tables_dir), rq.largest_id(catalog))
+    columns = ("endpoint", "request_id", "client_id", "received_at", "valid", "restaurant_id")
+    verdicts = cut_lineage(search.select(*columns).unionByName(predict.select(*columns)))
+    audit = act.rate_limit_audit(verdicts.where("valid"))
+    return act.reconcile_log(verdicts, audit, catalog, tables.api_log(spark, tables_dir))
+
+
 def request_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.request_metrics(tables.api_log(spark, tables_dir))
 
@@ -104,3 +123,50 @@ SELECT
   (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS elapsed_seconds
 FROM l
 """
+
+_CARRIED = ", ".join(
+    f"last_value(nullif(r.{c}, '') IGNORE NULLS) OVER earlier AS {c}, nullif(r.{c}, '') AS own_{c}"
+    for c in ("cuisine", "location", "price_range", "ambiance", "amenities")
+)
+
+FOLLOW_UP_CONTEXT_SQL = f"""
+WITH h AS ({THREAD_HISTORY_SQL}), r AS ({REWRITE_QUERIES_SQL}),
+known AS (
+  SELECT h.thread_id, h.turn, h.request_id, h.message, {_CARRIED}
+  FROM h JOIN r USING (request_id)
+  WINDOW earlier AS (PARTITION BY h.thread_id ORDER BY h.turn ROWS UNBOUNDED PRECEDING)
+)
+SELECT thread_id, turn, request_id, cuisine, location, price_range, ambiance, amenities,
+  CAST((cuisine IS NOT NULL AND own_cuisine IS NULL)::INT + (location IS NOT NULL AND own_location IS NULL)::INT
+    + (price_range IS NOT NULL AND own_price_range IS NULL)::INT + (ambiance IS NOT NULL AND own_ambiance IS NULL)::INT
+    + (amenities IS NOT NULL AND own_amenities IS NULL)::INT AS INTEGER) AS n_inherited,
+  CASE WHEN cuisine IS NOT NULL AND location IS NOT NULL
+         THEN cuisine || ' cuisine restaurant ' || cuisine || ' food in ' || location
+       WHEN cuisine IS NOT NULL THEN cuisine || ' cuisine ' || cuisine || ' restaurant'
+       WHEN location IS NOT NULL THEN 'restaurants in ' || location
+       WHEN ambiance IS NOT NULL
+         THEN 'romantic restaurant ' || lower(ambiance) || ' ambiance ' || lower(ambiance) || ' dining'
+       ELSE message END AS retrieval_text
+FROM known
+"""
+
+SERVICE_LOG_RECONCILIATION_SQL = f"""
+WITH v AS ({REQUEST_VALIDATION_SQL}), a AS ({RATE_LIMIT_AUDIT_SQL}),
+p AS (SELECT DISTINCT request_id, restaurant_id FROM predict_requests),
+asked AS (
+  SELECT v.endpoint, v.request_id,
+    CASE WHEN NOT v.valid THEN 422
+         WHEN NOT a.admitted THEN CASE v.endpoint WHEN 'search' THEN 500 ELSE 429 END
+         WHEN v.endpoint = 'predict' AND p.restaurant_id NOT IN (SELECT id FROM restaurants) THEN 404
+         ELSE 200 END AS expected_status
+  FROM v LEFT JOIN a USING (endpoint, request_id) LEFT JOIN p ON v.endpoint = 'predict' AND p.request_id = v.request_id
+),
+logged AS (
+  SELECT DISTINCT substr(endpoint, 2) AS endpoint, request_id, status AS logged_status FROM api_log
+  WHERE endpoint IN ('/search', '/predict')
+)
+SELECT endpoint, request_id, CAST(expected_status AS INTEGER) AS expected_status, CAST(logged_status AS INTEGER) AS logged_status,
+  CASE WHEN expected_status IS NULL THEN 'unrequested' WHEN logged_status IS NULL THEN 'unlogged'
+       WHEN expected_status = logged_status THEN 'agrees' ELSE 'differs' END AS outcome
+FROM asked FULL JOIN logged USING (endpoint, request_id)
+"""

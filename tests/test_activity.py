@@ -16,6 +16,8 @@ from oracle import assert_matches
 CASES = [
     ("rate_limit_audit", aj.rate_limit_audit, aj.RATE_LIMIT_AUDIT_SQL, ["endpoint", "request_id"]),
     ("thread_history", aj.thread_history, aj.THREAD_HISTORY_SQL, ["thread_id", "turn"]),
+    ("follow_up_context", aj.follow_up_context, aj.FOLLOW_UP_CONTEXT_SQL, ["thread_id", "turn"]),
+    ("service_log_reconciliation", aj.service_log_reconciliation, aj.SERVICE_LOG_RECONCILIATION_SQL, ["endpoint", "request_id"]),
     ("request_metrics", aj.request_metrics, aj.REQUEST_METRICS_SQL, None),
 ]
 
@@ -69,3 +71,27 @@ def test_steady_client_is_settled_without_replay(spark):
     got = {r.request_id: (r.window_count, r.admitted) for r in act.rate_limit_audit(df).collect()}
     assert got == {r[1]: (int(c), bool(a)) for r, c, a in zip(rows, counts, admitted)}
     assert not admitted.all()
+
+
+def test_entities_are_carried_across_many_chunks(spark):
+    # One made-up conversation over two days and one of a single turn; few turns set an entity.
+    base = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+    rng = np.random.default_rng(1)
+    names = ("cuisine", "location", "price_range", "ambiance", "amenities")
+    turns, entities = [], []
+    for k in range(600):
+        turns.append(("long", k, base + dt.timedelta(minutes=5 * (k // 2)), f"query {k}"))
+        entities.append((k, *(rng.choice([f"{n} {k}", "", None], p=[0.02, 0.1, 0.88]) for n in names)))
+    turns.append(("short", 900, base, "alone"))
+    messages = spark.createDataFrame(turns, "thread_id string, request_id long, received_at timestamp, query string")
+    own = spark.createDataFrame(entities, "request_id long, " + ", ".join(f"{n} string" for n in names))
+    got = {(r.thread_id, r.turn): r for r in act.follow_up_context(messages, own, chunk="30 minutes").collect()}
+    known = dict.fromkeys(names)
+    for k, (_, *values) in enumerate(entities):
+        row = got["long", k + 1]
+        inherited = sum(not value and known[n] is not None for n, value in zip(names, values))
+        known |= {n: value for n, value in zip(names, values) if value}
+        assert row.request_id == k and row.n_inherited == inherited
+        assert {n: row[n] for n in names} == known
+    assert got["short", 1].retrieval_text == "alone" and got["short", 1].n_inherited == 0
+    assert len(got) == 601
