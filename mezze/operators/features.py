@@ -8,6 +8,9 @@ aggregation keeps a hot restaurant from ever reaching one task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
@@ -336,10 +339,11 @@ def review_side(reviews: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(structured: DataFrame, side: DataFrame, trends: DataFrame, how: str) -> DataFrame:
-    joined = structured.join(side, structured["id"] == side["restaurant_id"], how).join(
-        trend_features(trends), structured["cuisine"] == F.col("cuisine_type"), "left"
-    )
+def _assemble(structured: DataFrame, side: DataFrame, trend_side: DataFrame, how: str) -> tuple[DataFrame, list[Column]]:
+    same_cuisine = structured["cuisine"] == trend_side["cuisine_type"]
+    if "as_of" in trend_side.columns:
+        same_cuisine = same_cuisine & (side["as_of"] == trend_side["as_of"])
+    joined = structured.join(side, structured["id"] == side["restaurant_id"], how).join(trend_side, same_cuisine, "left")
     cols = [structured["id"].alias("restaurant_id")]
     cols += [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES]
     return joined, cols
@@ -351,16 +355,49 @@ def training_matrix(
     """restaurant_id, the 38 features in order, and the mean review rating as target."""
     codes = codes or fit_category_codes(catalog)
     side = review_side(reviews, users).where(F.col("target").isNotNull())
-    joined, cols = _assemble(structured_features(catalog, codes), side, trends, "inner")
+    joined, cols = _assemble(structured_features(catalog, codes), side, trend_features(trends), "inner")
     return joined.select(*cols, F.col("target"))
 
 
+def matrices_as_of(
+    catalog: DataFrame, reviews: DataFrame, users: DataFrame, trends: DataFrame, periods: Sequence[tuple[date, date]],
+    codes: PipelineModel | None = None,
+) -> DataFrame:
+    """The training matrix as it was on the first day of each period (first day, first day after it).
+
+    Each has its day in ``as_of`` and, in ``actual``, the mean of the ratings that the restaurant gets within the period.
+    Reviews are read once: each counts in the aggregates of every period that begins after it, and in the actual
+    rating of the one that holds it. Rows without a date are left out.
+    """
+    codes = codes or fit_category_codes(catalog)
+    spans = F.array(*[F.struct(F.lit(a).alias("as_of"), F.lit(b).alias("until")) for a, b in periods])
+    signals = reviews.where("date is not null and restaurant_id is not null").select(
+        "restaurant_id", "user_id", "date", F.col("rating").alias("review_rating"), *signal_columns(F.col("review_text"))
+    )
+    dated = with_reviewers(signals, users).withColumn("span", F.explode(F.filter(spans, lambda s: F.col("date") < s["until"])))
+    past = F.col("date") < F.col("span.as_of")
+    measured = [c for c in dated.columns if c not in ("restaurant_id", "user_id", "date", "span")]
+    side = (
+        dated.select(
+            "restaurant_id", "span.as_of", F.when(~past, F.col("review_rating")).alias("later_rating"),
+            *[F.when(past, F.col(c)).alias(c) for c in measured],  # the aggregates skip nulls
+        )
+        .groupBy("as_of", "restaurant_id")
+        .agg(*text_aggregate_columns(), *reviewer_aggregate_columns(), F.avg("review_rating").alias("target"), F.avg("later_rating").alias("actual"))
+        .where("target is not null")
+    )
+    days = F.transform(F.filter(spans, lambda s: F.col("date") < s["as_of"]), lambda s: s["as_of"])
+    trend_side = trends.where("cuisine_type is not null").withColumn("as_of", F.explode(days)).groupBy("as_of", "cuisine_type").agg(*trend_aggregate_columns())
+    joined, cols = _assemble(structured_features(catalog, codes), side, trend_side, "inner")
+    return joined.select(side["as_of"], *cols, "target", "actual")
+
+
 def labelled_matrix(
     catalog: DataFrame, reviews: DataFrame, users: DataFrame, trends: DataFrame, codes: PipelineModel | None = None
 ) -> DataFrame:
     """The whole catalog's scoring matrix with the target, null without rated reviews. Its labelled rows are the training matrix."""
     codes = codes or fit_category_codes(catalog)
-    joined, cols = _assemble(structured_features(catalog, codes), review_side(reviews, users), trends, "left")
+    joined, cols = _assemble(structured_features(catalog, codes), review_side(reviews, users), trend_features(trends), "left")
     return joined.select(*cols, F.col("target"))
 
 
@@ -383,5 +420,5 @@ def scoring_matrix(
         wanted = ids.select(F.col("restaurant_id").alias("id")).where(F.col("id").isNotNull()).distinct()
         items = catalog.join(wanted, "id", "left_semi")
         reviews = reviews.join(wanted.withColumnRenamed("id", "restaurant_id"), "restaurant_id", "left_semi")
-    joined, cols = _assemble(structured_features(items, codes), review_side(reviews, users), trends, "left")
+    joined, cols = _assemble(structured_features(items, codes), review_side(reviews, users), trend_features(trends), "left")
     return joined.select(*cols)

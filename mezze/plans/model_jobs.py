@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +93,32 @@ def train_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.raw_predictions(bundle.scorer, split).select("restaurant_id", "split", "target", "prediction")
 
 
-def tune_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = split_matrix(inputs(spark, tables_dir))
-    table, _best = md.tune_regressor(split, spark, parallelism=8)
+def tune_regressor(spark: SparkSession, tables_dir: str, model_path: str | None = None, **grid) -> DataFrame:
+    """The error of every setting of the grid. The best one is refitted and saved as a new model version under ``model_path``
+    (a new shared scratch folder if none is given)."""
+    src = inputs(spark, tables_dir)
+    codes = fe.fit_category_codes(src.catalog)
+    table, best = md.tune_regressor(split_matrix(src, codes), spark, **grid)
+    model_store.save_model(spark, RatingModel(codes, best), model_path or scratch_path(spark, "tuned-model"))
     return table
 
 
+def quarters(year: int) -> list[tuple[date, date]]:
+    """First day of each quarter and of the one after it."""
+    starts = [date(year, month, 1) for month in (1, 4, 7, 10)] + [date(year + 1, 1, 1)]
+    return list(zip(starts, starts[1:]))
+
+
+def rating_backtest(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """How well the model, trained on what was known at the start of each quarter, predicts the ratings given in it."""
+    src, periods = inputs(spark, tables_dir), quarters(year)
+    matrices = cut_lineage(fe.matrices_as_of(src.catalog, src.reviews, src.users, src.trends, periods))
+    estimator = md.regressor(minInstancesPerNode=MIN_LEAF_ROWS)
+    with ThreadPool(len(periods)) as pool:
+        judged = pool.map(lambda period: (period[0], *md.backtest(matrices, period[0], estimator)), periods)
+    return spark.createDataFrame(judged, "quarter_start date, n_train long, n long, rmse double, baseline_rmse double")
+
+
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_score(inputs(spark, tables_dir))[1]
 

@@ -106,3 +106,57 @@ def test_labelled_matrix_holds_both_matrices(spark, odd):
     for part, want in ((whole.where("target is not null"), fe.training_matrix(*args)), (whole.drop("target"), fe.scoring_matrix(*args))):
         rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
         assert part.select(*rounded).exceptAll(want.select(*rounded)).isEmpty() and part.count() == want.count()
+
+
+def test_matrices_as_of_hold_only_the_past(spark, odd):
+    src, periods = mj.inputs(spark, odd), mj.quarters(2024)[1:3]
+    matrices = fe.matrices_as_of(src.catalog, src.reviews, src.users, src.trends, periods).cache()
+    assert {r.as_of for r in matrices.select("as_of").distinct().collect()} == {day for day, _ in periods}
+    for day, until in periods:
+        reviews, trends = (t.where(F.col("date") < F.lit(day)) for t in (src.reviews, src.trends))
+        want = fe.training_matrix(src.catalog, reviews, src.users, trends)
+        got = matrices.where(F.col("as_of") == F.lit(day))
+        rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+        assert got.select(*rounded).exceptAll(want.select(*rounded)).isEmpty() and got.count() == want.count()
+        within = src.reviews.where((F.col("date") >= F.lit(day)) & (F.col("date") < F.lit(until)))
+        actual = {r[0]: r[1] for r in within.groupBy("restaurant_id").agg(F.avg("rating")).collect()}
+        assert all(r.actual == actual.get(r.restaurant_id) or math.isclose(r.actual, actual[r.restaurant_id]) for r in got.collect())
+
+
+def test_backtest_judges_later_ratings(spark, sf0001):
+    got = {r.quarter_start: r for r in mj.rating_backtest(spark, sf0001).collect()}
+    assert list(got) == [day for day, _ in mj.quarters(2024)]
+    reviews = mj.inputs(spark, sf0001).reviews.toPandas()
+    listed = set(mj.inputs(spark, sf0001).catalog.toPandas().id)
+    for day, until in mj.quarters(2024):
+        known = reviews[reviews.date.notna() & reviews.restaurant_id.isin(listed)]
+        past = known[known.date < day].groupby("restaurant_id").rating.mean().dropna()
+        actual = known[(known.date >= day) & (known.date < until)].groupby("restaurant_id").rating.mean().dropna()
+        both = past.to_frame("past").join(actual.rename("actual"), how="inner")
+        row = got[day]
+        assert (row.n_train, row.n) == (len(past), len(both))
+        assert math.isclose(row.baseline_rmse, math.sqrt(((both.past - both.actual) ** 2).mean())) and row.rmse > 0
+    assert mj.rating_backtest(spark, sf0001, year=2019).where("n_train = 0 AND n = 0 AND rmse IS NULL").count() == 4
+
+
+def test_tuning_reads_all_tree_numbers_from_one_fit(spark, sf001, workdir):
+    # A small grid; the job's own has 24 settings.
+    grid = dict(trees=(3, 6), depths=(1, 2), rates=(0.1,), subsamples=(0.8,), folds=2)
+    got = mj.tune_regressor(spark, sf001, f"{workdir}/tuned", **grid).toPandas()
+    assert len(got) == 4 and got.is_best.sum() == 1
+    best = got.loc[got.cv_mse.idxmin()]
+    assert best.is_best
+    src = mj.inputs(spark, sf001)
+    loaded = model_store.load_model(spark, f"{workdir}/tuned")
+    assert loaded.scorer.stages[-1].getNumTrees == best.n_trees
+    assert mj.score(loaded, src).where("predicted_rating between 1 and 5").count() == src.catalog.count()
+    # The error after three trees is that of a model fitted with three.
+    train = mj.split_matrix(src).where("split = 'train'")
+    means, stds = md.fit_scaler(train)
+    rows = md.with_folds(md.assembler().transform(md.scaler_stage(means, stds).transform(md.fixed_layout(train))), 2)
+    errors = []
+    for fold in range(2):
+        est = md.regressor(maxIter=3, maxDepth=2, featureSubsetStrategy="all")
+        held = est.fit(rows.where(F.col("fold") != fold)).transform(rows.where(F.col("fold") == fold))
+        errors.append(held.agg(F.avg((F.col("prediction") - F.col("target")) ** 2)).first()[0])
+    assert math.isclose(got[(got.n_trees == 3) & (got.max_depth == 2)].cv_mse.iloc[0], np.mean(errors), rel_tol=1e-9)
