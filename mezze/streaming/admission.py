@@ -2,8 +2,9 @@
 
 The decisions taken so far are kept in the sink, not in a window that closes, so a request may arrive
 however late. Each micro-batch goes back to the earliest new request of every client in it: all later
-requests of that client are judged again, after those still admitted within the window before. Revised
-decisions are written to the batch's own folder, and readers take the newest one per request, so the result
+requests of that client are judged again, after those still admitted within the window before. Decisions are
+read back from the hour of the batch's earliest request on, so a batch costs as much as it is late, however old the stream.
+Revised decisions are written beside the old ones, and readers take the newest per request, so the result
 always equals the batch replay of everything received.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import requests as rq
-from mezze.streaming.sinks import epoch_path, open_sink, read_latest
+from mezze.streaming.sinks import HourlySink, hour_of
 
 DECISION_SCHEMA = (
     "endpoint string, request_id long, client_id string, received_at timestamp, window_count int, "
@@ -56,13 +57,18 @@ def revised_decisions(new: DataFrame, decided: DataFrame, limits: dict[str, int]
 def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_id: int | None, out_dir: str,
                     checkpoint: str, files_per_batch: int = 1):
     """Run the admission stream over everything now in the source folders, then stop."""
-    open_sink(spark, out_dir, DECISION_SCHEMA)
+    sink = _decisions(spark, out_dir)
     search = spark.readStream.schema(schemas.SEARCH_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(search_dir)
     predict = spark.readStream.schema(schemas.PREDICT_REQUESTS).option("maxFilesPerTrigger", files_per_batch).parquet(predict_dir)
 
     def decide(batch: DataFrame, epoch_id: int) -> None:
-        decided = read_latest(batch.sparkSession, out_dir, DECISION_SCHEMA, _KEYS)
-        revised_decisions(batch, decided).write.parquet(epoch_path(out_dir, epoch_id))
+        batch = batch.persist()
+        earliest = batch.agg(F.min(F.unix_seconds("received_at"))).first()[0]
+        if earliest is not None:
+            since = (earliest - act.WINDOW_SECONDS) // 3600
+            revised = revised_decisions(batch, sink.read(lambda hour: hour >= since))
+            sink.write(revised.withColumn("hour", hour_of(F.col("received_at"))), epoch_id)
+        batch.unpersist()
 
     q = (
         accepted_stream(search, predict, max_id)
@@ -75,14 +81,16 @@ def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_
     return q
 
 
+def _decisions(spark: SparkSession, out_dir: str) -> HourlySink:
+    return HourlySink(spark, out_dir, _KEYS, DECISION_SCHEMA)
+
+
 def latest_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, DECISION_SCHEMA, _KEYS).select(
-        "endpoint", "request_id", "client_id", "received_at", "window_count", "admitted"
-    )
+    return _decisions(spark, out_dir).read().select("endpoint", "request_id", "client_id", "received_at", "window_count", "admitted")
 
 
 def thread_histories(spark: SparkSession, out_dir: str) -> DataFrame:
     """Thread histories of the admitted search requests in the sink's newest decisions."""
-    decided = read_latest(spark, out_dir, DECISION_SCHEMA, _KEYS)
+    decided = _decisions(spark, out_dir).read()
     msgs = decided.where("admitted AND endpoint = 'search'").select("thread_id", "request_id", "received_at", "query")
     return act.thread_history(msgs)

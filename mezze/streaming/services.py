@@ -1,8 +1,8 @@
 """Streaming forms of the service metrics, rating predictions and discovery.
 
 Sources are parquet folders read in file order. Nothing is dropped for being late: repeated deliveries are
-recognised by what the sink already holds, not by a window of recent ids. Sinks write each attempt at a
-micro-batch to its own folder, so a restart from the checkpoint neither loses nor doubles output.
+recognised by what the sink already holds for their hour, not by a window of recent ids. Sinks ignore what a crash
+leaves half-written, so a restart from the checkpoint neither loses nor doubles output.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import discovery
 from mezze.operators import requests as rq
-from mezze.streaming.sinks import epoch_path, open_sink, read_latest
+from mezze.streaming.sinks import HourlySink, hour_of
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
@@ -32,7 +32,7 @@ def _run(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: s
 # ---------------------------------------------------------------- metrics
 
 HOUR_SCHEMA = (
-    "hour long, total_requests long, search_requests long, predict_requests long, errors long, "
+    "total_requests long, search_requests long, predict_requests long, errors long, "
     "latency_sum double, latency_count long, first_ts timestamp, last_ts timestamp"
 )
 
@@ -43,28 +43,34 @@ def start_metrics(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: s
     Lines are stored by the hour of their own time, so copies of a line always meet, and each micro-batch
     renews only the hours that it has lines of.
     """
-    lines_dir, hours_dir = f"{out_dir}/lines", f"{out_dir}/hours"
-    open_sink(spark, hours_dir, HOUR_SCHEMA)
+    lines = HourlySink(spark, f"{out_dir}/lines", ("request_id",), _log_columns())
+    hours = _hourly_metrics(spark, out_dir)
 
     def renew(batch: DataFrame, epoch_id: int) -> None:
-        stamped = batch.withColumn("hour", F.floor(F.unix_seconds("ts") / 3600).cast("long"))
-        stamped.write.partitionBy("hour").mode("append").parquet(lines_dir)
-        session = batch.sparkSession
-        touched = [r["hour"] for r in stamped.select("hour").distinct().collect()]
+        stamped = batch.withColumn("hour", hour_of(F.col("ts"))).persist()
+        touched = _hours(stamped)
         if touched:
-            lines = session.read.schema(f"{_log_columns()}, hour long").parquet(lines_dir).where(F.col("hour").isin(touched))
-            hours = lines.dropDuplicates(["hour", "request_id"]).groupBy("hour").agg(*act.metric_parts())
-            hours.write.parquet(epoch_path(hours_dir, epoch_id))
+            lines.write(stamped, epoch_id)
+            hours.write(lines.read(touched.__contains__).groupBy("hour").agg(*act.metric_parts()), epoch_id)
+        stamped.unpersist()
 
     return _run(_source(spark, log_dir, schemas.API_LOG, files_per_batch), renew, checkpoint)
 
 
+def _hours(rows: DataFrame) -> set[int]:
+    return {r["hour"] for r in rows.select("hour").distinct().collect()}
+
+
 def _log_columns() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.API_LOG.fields)
 
 
+def _hourly_metrics(spark: SparkSession, out_dir: str) -> HourlySink:
+    return HourlySink(spark, f"{out_dir}/hours", ("hour",), HOUR_SCHEMA)
+
+
 def latest_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    return act.sum_metric_parts(read_latest(spark, f"{out_dir}/hours", HOUR_SCHEMA, ("hour",)))
+    return act.sum_metric_parts(_hourly_metrics(spark, out_dir).read())
 
 
 # ---------------------------------------------------------------- rating predictions
@@ -75,14 +81,17 @@ REPORT_SCHEMA = (
 )
 
 
-def _answer_once(rows: DataFrame, out_dir: str, answer: Callable[[DataFrame], DataFrame], checkpoint: str):
+def _answer_once(rows: DataFrame, sink: HourlySink, answer: Callable[[DataFrame], DataFrame], checkpoint: str):
     """Answer each request that the sink holds no answer to."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        done = batch.sparkSession.read.schema("request_id long").parquet(out_dir)
-        new = batch.dropDuplicates(["request_id"]).join(done, "request_id", "left_anti").persist()
-        answer(new).write.parquet(epoch_path(out_dir, epoch_id))
+        stamped = batch.dropDuplicates(["request_id"]).withColumn("hour", hour_of(F.col("received_at"))).persist()
+        done = sink.read(_hours(stamped).__contains__).select("request_id")
+        new = stamped.join(done, "request_id", "left_anti").persist()
+        if not new.isEmpty():
+            sink.write(answer(new.drop("hour")).join(new.select("request_id", "hour"), "request_id"), epoch_id)
         new.unpersist()
+        stamped.unpersist()
 
     return _run(rows, write, checkpoint)
 
@@ -90,16 +99,19 @@ def _answer_once(rows: DataFrame, out_dir: str, answer: Callable[[DataFrame], Da
 def start_predictions(spark: SparkSession, requests_dir: str, report: Callable[[DataFrame], DataFrame], max_id: int | None,
                       out_dir: str, checkpoint: str, files_per_batch: int = 1):
     """Answer each accepted prediction request once; ``report(new_requests)`` builds the rows."""
-    open_sink(spark, out_dir, REPORT_SCHEMA)
     requests = _source(spark, requests_dir, schemas.PREDICT_REQUESTS, files_per_batch)
     checked = rq.validate_predict(requests, max_id, dedupe=False).where("valid").select(
         "request_id", "received_at", "client_id", "restaurant_id"
     )
-    return _answer_once(checked, out_dir, report, checkpoint)
+    return _answer_once(checked, _answers(spark, out_dir, REPORT_SCHEMA), report, checkpoint)
+
+
+def _answers(spark: SparkSession, out_dir: str, schema: str | None = None) -> HourlySink:
+    return HourlySink(spark, out_dir, ("request_id",), schema)
 
 
 def latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, REPORT_SCHEMA, ("request_id",))
+    return _answers(spark, out_dir, REPORT_SCHEMA).read().drop("hour")
 
 
 # ---------------------------------------------------------------- discovery
@@ -108,7 +120,6 @@ def latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_discovery(spark: SparkSession, requests_dir: str, replies: DataFrame, catalog: DataFrame,
                     index: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int = 1):
     """Run discovery on each micro-batch of new accepted search requests, one result row per request."""
-    open_sink(spark, out_dir, "request_id long")
     requests = _source(spark, requests_dir, schemas.SEARCH_REQUESTS, files_per_batch)
     checked = rq.validate_search(requests, dedupe=False).where("valid").select(
         "request_id", "received_at", "client_id", "thread_id", "query"
@@ -117,10 +128,8 @@ def start_discovery(spark: SparkSession, requests_dir: str, replies: DataFrame,
     def results(new: DataFrame) -> DataFrame:
         return discovery.run_discovery(rq.rewrite_queries(new, replies), catalog, index)["results"]
 
-    return _answer_once(checked, out_dir, results, checkpoint)
+    return _answer_once(checked, _answers(spark, out_dir), results, checkpoint)
 
 
 def latest_discovery(spark: SparkSession, out_dir: str) -> DataFrame:
-    columns = spark.read.option("mergeSchema", "true").parquet(out_dir).drop("epoch", "attempt").schema
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.fields)
-    return read_latest(spark, out_dir, schema, ("request_id",))
+    return _answers(spark, out_dir).read().drop("hour")
