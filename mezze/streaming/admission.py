@@ -3,7 +3,7 @@
 The decisions taken so far are kept in the sink, not in a window that closes, so a request may arrive
 however late. Each micro-batch goes back to the earliest new request of every client in it: all later
 requests of that client are judged again, after those still admitted within the window before. Decisions are
-read back from the hour of the batch's earliest request on, so a batch costs as much as it is late, however old the stream.
+read back from the day of the batch's earliest request on, so a batch costs as much as it is late, however old the stream.
 Revised decisions are written beside the old ones, and readers take the newest per request, so the result
 always equals the batch replay of everything received.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import requests as rq
-from mezze.streaming.sinks import HourlySink, hour_of
+from mezze.streaming.sinks import DailySink, day_of
 
 DECISION_SCHEMA = (
     "endpoint string, request_id long, client_id string, received_at timestamp, window_count int, "
@@ -65,9 +65,9 @@ def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_
         batch = batch.persist()
         earliest = batch.agg(F.min(F.unix_seconds("received_at"))).first()[0]
         if earliest is not None:
-            since = (earliest - act.WINDOW_SECONDS) // 3600
-            revised = revised_decisions(batch, sink.read(lambda hour: hour >= since))
-            sink.write(revised.withColumn("hour", hour_of(F.col("received_at"))), epoch_id)
+            since = (earliest - act.WINDOW_SECONDS) // 86400
+            revised = revised_decisions(batch, sink.read(lambda day: day >= since))
+            sink.write(revised.withColumn("day", day_of(F.col("received_at"))), epoch_id)
         batch.unpersist()
 
     q = (
@@ -81,8 +81,8 @@ def start_admission(spark: SparkSession, search_dir: str, predict_dir: str, max_
     return q
 
 
-def _decisions(spark: SparkSession, out_dir: str) -> HourlySink:
-    return HourlySink(spark, out_dir, _KEYS, DECISION_SCHEMA)
+def _decisions(spark: SparkSession, out_dir: str) -> DailySink:
+    return DailySink(spark, out_dir, _KEYS, DECISION_SCHEMA)
 
 
 def latest_decisions(spark: SparkSession, out_dir: str) -> DataFrame:

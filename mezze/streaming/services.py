@@ -1,7 +1,7 @@
 """Streaming forms of the service metrics, rating predictions and discovery.
 
 Sources are parquet folders read in file order. Nothing is dropped for being late: repeated deliveries are
-recognised by what the sink already holds for their hour, not by a window of recent ids. Sinks ignore what a crash
+recognised by what the sink already holds for their day, not by a window of recent ids. Sinks ignore what a crash
 leaves half-written, so a restart from the checkpoint neither loses nor doubles output.
 """
 
@@ -16,7 +16,7 @@ from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import discovery
 from mezze.operators import requests as rq
-from mezze.streaming.sinks import HourlySink, hour_of
+from mezze.streaming.sinks import DailySink, day_of
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
@@ -31,46 +31,46 @@ def _run(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: s
 
 # ---------------------------------------------------------------- metrics
 
-HOUR_SCHEMA = (
+DAY_SCHEMA = (
     "total_requests long, search_requests long, predict_requests long, errors long, "
     "latency_sum double, latency_count long, first_ts timestamp, last_ts timestamp"
 )
 
 
 def start_metrics(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1):
-    """Maintain hourly service metrics over an access-log stream.
+    """Maintain daily service metrics over an access-log stream.
 
-    Lines are stored by the hour of their own time, so copies of a line always meet, and each micro-batch
-    renews only the hours that it has lines of.
+    Lines are stored by the day of their own time, so copies of a line always meet, and each micro-batch
+    renews only the days that it has lines of.
     """
-    lines = HourlySink(spark, f"{out_dir}/lines", ("request_id",), _log_columns())
-    hours = _hourly_metrics(spark, out_dir)
+    lines = DailySink(spark, f"{out_dir}/lines", ("request_id",), _log_columns())
+    days = _daily_metrics(spark, out_dir)
 
     def renew(batch: DataFrame, epoch_id: int) -> None:
-        stamped = batch.withColumn("hour", hour_of(F.col("ts"))).persist()
-        touched = _hours(stamped)
+        stamped = batch.withColumn("day", day_of(F.col("ts"))).persist()
+        touched = _days(stamped)
         if touched:
             lines.write(stamped, epoch_id)
-            hours.write(lines.read(touched.__contains__).groupBy("hour").agg(*act.metric_parts()), epoch_id)
+            days.write(lines.read(touched.__contains__).groupBy("day").agg(*act.metric_parts()), epoch_id)
         stamped.unpersist()
 
     return _run(_source(spark, log_dir, schemas.API_LOG, files_per_batch), renew, checkpoint)
 
 
-def _hours(rows: DataFrame) -> set[int]:
-    return {r["hour"] for r in rows.select("hour").distinct().collect()}
+def _days(rows: DataFrame) -> set[int]:
+    return {r["day"] for r in rows.select("day").distinct().collect()}
 
 
 def _log_columns() -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.API_LOG.fields)
 
 
-def _hourly_metrics(spark: SparkSession, out_dir: str) -> HourlySink:
-    return HourlySink(spark, f"{out_dir}/hours", ("hour",), HOUR_SCHEMA)
+def _daily_metrics(spark: SparkSession, out_dir: str) -> DailySink:
+    return DailySink(spark, f"{out_dir}/days", ("day",), DAY_SCHEMA)
 
 
 def latest_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    return act.sum_metric_parts(_hourly_metrics(spark, out_dir).read())
+    return act.sum_metric_parts(_daily_metrics(spark, out_dir).read())
 
 
 # ---------------------------------------------------------------- rating predictions
@@ -81,15 +81,15 @@ REPORT_SCHEMA = (
 )
 
 
-def _answer_once(rows: DataFrame, sink: HourlySink, answer: Callable[[DataFrame], DataFrame], checkpoint: str):
+def _answer_once(rows: DataFrame, sink: DailySink, answer: Callable[[DataFrame], DataFrame], checkpoint: str):
     """Answer each request that the sink holds no answer to."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        stamped = batch.dropDuplicates(["request_id"]).withColumn("hour", hour_of(F.col("received_at"))).persist()
-        done = sink.read(_hours(stamped).__contains__).select("request_id")
+        stamped = batch.dropDuplicates(["request_id"]).withColumn("day", day_of(F.col("received_at"))).persist()
+        done = sink.read(_days(stamped).__contains__).select("request_id")
         new = stamped.join(done, "request_id", "left_anti").persist()
         if not new.isEmpty():
-            sink.write(answer(new.drop("hour")).join(new.select("request_id", "hour"), "request_id"), epoch_id)
+            sink.write(answer(new.drop("day")).join(new.select("request_id", "day"), "request_id"), epoch_id)
         new.unpersist()
         stamped.unpersist()
 
@@ -106,12 +106,12 @@ def start_predictions(spark: SparkSession, requests_dir: str, report: Callable[[
     return _answer_once(checked, _answers(spark, out_dir, REPORT_SCHEMA), report, checkpoint)
 
 
-def _answers(spark: SparkSession, out_dir: str, schema: str | None = None) -> HourlySink:
-    return HourlySink(spark, out_dir, ("request_id",), schema)
+def _answers(spark: SparkSession, out_dir: str, schema: str | None = None) -> DailySink:
+    return DailySink(spark, out_dir, ("request_id",), schema)
 
 
 def latest_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _answers(spark, out_dir, REPORT_SCHEMA).read().drop("hour")
+    return _answers(spark, out_dir, REPORT_SCHEMA).read().drop("day")
 
 
 # ---------------------------------------------------------------- discovery
@@ -132,4 +132,4 @@ def start_discovery(spark: SparkSession, requests_dir: str, replies: DataFrame,
 
 
 def latest_discovery(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _answers(spark, out_dir).read().drop("hour")
+    return _answers(spark, out_dir).read().drop("day")

@@ -1,6 +1,6 @@
-"""Stream sinks: rows kept by the hour of their event, so that a micro-batch reads back only the hours that concern it.
+"""Stream sinks: rows kept by the day of their event, so that a micro-batch reads back only the days that concern it.
 
-Each attempt at a micro-batch writes a folder of its own, with one part per hour, and counts once Spark has marked it as
+Each attempt at a micro-batch writes a folder of its own, with one part per day, and counts once Spark has marked it as
 complete. What a crash leaves half-written is never read, and the batch is worked out again after the restart. Rows are not
 changed in place: readers take the newest one per key. Hours that get no more events are never read again, so the cost of a
 batch does not grow with the age of the stream.
@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def hour_of(time: Column) -> Column:
-    """Whole hours since 1970."""
-    return F.floor(F.unix_seconds(time) / 3600).cast("long")
+def day_of(time: Column) -> Column:
+    """Whole days since 1970."""
+    return F.floor(F.unix_seconds(time) / 86400).cast("long")
 
 
-class HourlySink:
-    """The complete attempts below ``out_dir``. ``schema`` lists the columns but ``hour``; by default it is read from the files."""
+class DailySink:
+    """The complete attempts below ``out_dir``. ``schema`` lists the columns but ``day``; by default it is read from the files."""
 
     def __init__(self, spark: SparkSession, out_dir: str, keys: tuple[str, ...], schema: str | None = None) -> None:
         self.spark, self.out_dir, self.keys, self.schema = spark, out_dir.rstrip("/"), keys, schema
@@ -35,19 +35,19 @@ class HourlySink:
         return [status.getPath().toString() for status in found or []]
 
     def _add(self, attempt: str) -> None:
-        for part in self._glob(f"{attempt}/hour=*"):
+        for part in self._glob(f"{attempt}/day=*"):
             self.parts.setdefault(int(part.rpartition("=")[2]), []).append(part)
 
     def write(self, rows: DataFrame, epoch_id: int) -> None:
-        """Add ``rows``, which have the column ``hour``, as one attempt at a micro-batch."""
+        """Add ``rows``, which have the column ``day``, as one attempt at a micro-batch."""
         attempt = f"{self.out_dir}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}"
-        rows.hint("rebalance", F.col("hour")).write.partitionBy("hour").parquet(attempt)
+        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(attempt)
         self._add(attempt)
 
-    def read(self, wanted: Callable[[int], bool] = lambda hour: True) -> DataFrame:
-        """The newest row per key in the wanted hours."""
-        paths = [path for hour, parts in self.parts.items() if wanted(hour) for path in parts]
-        columns = f"{self.schema or ', '.join(f'{k} long' for k in self.keys)}, epoch long, attempt string, hour long"
+    def read(self, wanted: Callable[[int], bool] = lambda day: True) -> DataFrame:
+        """The newest row per key in the wanted days."""
+        paths = [path for day, parts in self.parts.items() if wanted(day) for path in parts]
+        columns = f"{self.schema or ', '.join(f'{k} long' for k in self.keys)}, epoch long, attempt string, day long"
         if not paths:
             return self.spark.createDataFrame([], columns).drop("epoch", "attempt")
         reader = self.spark.read.schema(columns) if self.schema else self.spark.read

@@ -13,7 +13,7 @@ from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import requests as rq
 from mezze.streaming import admission, services
-from mezze.streaming.sinks import HourlySink
+from mezze.streaming.sinks import DailySink
 
 BASE = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
 
@@ -36,11 +36,11 @@ def feed(spark, rows, schema, folder) -> None:
 
 def leave_half_written(spark, out_dir: str, column: str) -> None:
     """What a lost driver leaves: rows of a batch, here with wrong values, and no mark of completion."""
-    parts = glob.glob(f"{out_dir}/epoch=*/attempt=*/hour=*")
-    hour = parts[0].rpartition("=")[2]
+    parts = glob.glob(f"{out_dir}/epoch=*/attempt=*/day=*")
+    day = parts[0].rpartition("=")[2]
     rows = spark.read.parquet(parts[0])
     wrong = F.lit(99) if column == "window_count" else F.lit("wrong")
-    rows.withColumn(column, wrong.cast(rows.schema[column].dataType)).write.parquet(f"{out_dir}/epoch=999/attempt=acrashed/hour={hour}")
+    rows.withColumn(column, wrong.cast(rows.schema[column].dataType)).write.parquet(f"{out_dir}/epoch=999/attempt=acrashed/day={day}")
 
 
 def test_admission_after_restarts_equals_the_batch_replay(spark, workdir, monkeypatch):
@@ -63,22 +63,22 @@ def test_admission_after_restarts_equals_the_batch_replay(spark, workdir, monkey
     assert sorted(map(tuple, histories.collect())) == sorted(map(tuple, act.thread_history(admitted).collect()))
 
 
-def test_a_batch_reads_back_only_its_hours(spark, workdir, monkeypatch):
+def test_a_batch_reads_back_only_its_days(spark, workdir, monkeypatch):
     asked = []
-    read = HourlySink.read
+    read = DailySink.read
 
-    def watched(sink, wanted=lambda hour: True):
-        asked.append([hour for hour in sink.parts if wanted(hour)])
+    def watched(sink, wanted=lambda day: True):
+        asked.append([day for day in sink.parts if wanted(day)])
         return read(sink, wanted)
 
-    monkeypatch.setattr(HourlySink, "read", watched)
+    monkeypatch.setattr(DailySink, "read", watched)
     spark.createDataFrame([], schemas.PREDICT_REQUESTS).write.parquet(f"{workdir}/predict")
     for day in range(4):
         rows = [(100 * day + k, BASE + dt.timedelta(days=day, minutes=5 + k), "c", None, "a query") for k in range(40)]
         feed(spark, rows, schemas.SEARCH_REQUESTS, f"{workdir}/search")
         admission.start_admission(spark, f"{workdir}/search", f"{workdir}/predict", 1, f"{workdir}/out", f"{workdir}/checkpoint")
-    assert len(asked) >= 4 and not any(asked)  # each day's hours are new
-    assert len(HourlySink(spark, f"{workdir}/out", ("request_id",)).parts) == 4
+    assert len(asked) >= 4 and not any(asked)  # each batch brings a new day
+    assert len(DailySink(spark, f"{workdir}/out", ("request_id",)).parts) == 4
 
 
 def test_each_prediction_request_is_answered_once(spark, workdir):
