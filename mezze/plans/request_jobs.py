@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mezze.operators import requests as rq
 from mezze.session import scratch_path
-from mezze.sources import tables
+from mezze.sources import tables, versions
 
 
 def request_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -17,17 +19,15 @@ def request_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
         tables.predict_requests(spark, tables_dir),
         tables.restaurants(spark, tables_dir),
     )
-    write_validated(checked, out_dir or scratch_path(spark, "validated-requests"))
-    return checked
-
+    path = write_validated(checked, out_dir or scratch_path(spark, "validated-requests"))
+    # Folder names are text; the schema gives them back their types.
+    return spark.read.schema(checked.schema).parquet(path).select(*rq.VALIDATED_COLUMNS)
 
-def write_validated(checked: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Accepted requests under ``accepted/``, rejected ones with their reason under ``quarantine/``, as new versions."""
-    from mezze.sources import versions
 
-    accepted = versions.write_version(checked.where("valid"), f"{out_dir}/accepted", ("endpoint",))
-    rejected = versions.write_version(checked.where("NOT valid"), f"{out_dir}/quarantine", ("endpoint",))
-    return accepted, rejected
+def write_validated(checked: DataFrame, out_dir: str) -> str:
+    """Write a new version of the checked requests in one pass: accepted ones under ``valid=true``, rejected ones with their reason
+    under ``valid=false``. Returns its path."""
+    return versions.write_version(checked, out_dir, ("valid", "endpoint"))
 
 
 def parse_entity_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,9 +145,10 @@ SELECT request_id, cuisine, location, price_range, ambiance, amenities, retrieva
 """
 
 
-def extract_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entities of every accepted search request from the offline catalog-vocabulary extractor."""
+def extract_entities(spark: SparkSession, tables_dir: str, backend_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Entities of every accepted search request, by the language model that ``backend_factory`` makes in each task. Without one,
+    an offline extractor that knows the catalog's vocabulary takes its place."""
     from mezze.operators import entities
 
     accepted = rq.accepted_search(tables.search_requests(spark, tables_dir))
-    return entities.extract_entities(accepted, tables.restaurants(spark, tables_dir))
+    return entities.extract_entities(accepted, tables.restaurants(spark, tables_dir), backend_factory)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import re
+
 import pytest
 from pyspark.sql import Row
 
+from mezze.operators import entities
 from mezze.operators import requests as rq
 from mezze.plans import filter_jobs as fj
 from mezze.plans import request_jobs as rj
+from mezze.sources import tables
 from oracle import assert_matches
 
 CASES = [
@@ -52,3 +57,43 @@ def test_reply_shapes(spark):
         assert got[i].amenities == amenities, i
         assert got[i].price_range == price, i
     assert got[4].ambiance == "cozy"
+
+
+def test_checked_requests_are_written_by_verdict(spark, odd, workdir):
+    told = sorted(map(repr, rj.request_validation(spark, odd, workdir).collect()))
+    (path,) = glob.glob(f"{workdir}/v*")
+    parts = {v: spark.read.parquet(f"{path}/valid={v}").collect() for v in ("true", "false")}
+    assert all(parts.values()) and len(parts["true"]) + len(parts["false"]) == len(told)
+    assert {r.reject_reason for r in parts["true"]} == {None}
+    assert None not in {r.reject_reason for r in parts["false"]}
+    assert {r.endpoint for rows in parts.values() for r in rows} == {"search", "predict"}
+
+
+def test_entities_come_from_the_callers_model(spark, sf0001):
+    class EchoModel:
+        """A made-up model: names the length of each request as its cuisine, and fails on some."""
+
+        def generate(self, prompt: str) -> str:
+            assert prompt.startswith(entities.EXTRACTION_PROMPT)
+            query = prompt.removeprefix(entities.EXTRACTION_PROMPT)
+            if len(query) % 5 == 0:
+                raise RuntimeError("no reply")
+            return '{"cuisine": "%d letters"}' % len(query)
+
+    asked = {r.request_id: len(r["query"]) for r in rq.accepted_search(tables.search_requests(spark, sf0001)).collect()}
+    got = {r.request_id: r for r in rj.extract_entities(spark, sf0001, EchoModel).collect()}
+    assert got.keys() == asked.keys()
+    for request_id, n in asked.items():
+        row = got[request_id]
+        assert (row.parsed, row.cuisine) == ((False, None) if n % 5 == 0 else (True, f"{n} letters"))
+
+
+def test_offline_entities_are_named_in_the_request(spark, sf0001):
+    queries = {r.request_id: r["query"] for r in rq.accepted_search(tables.search_requests(spark, sf0001)).collect()}
+    words = lambda text: re.findall(r"\w+", text.lower())
+    rows = rj.extract_entities(spark, sf0001).collect()
+    assert {r.request_id for r in rows} == queries.keys() and all(r.parsed for r in rows)
+    for r in rows:
+        for value in (r.cuisine, r.location, r.ambiance, r.amenities):
+            assert value is None or " ".join(words(value)) in " ".join(words(queries[r.request_id]))
+    assert sum(r.cuisine is not None for r in rows) > len(rows) / 10
