@@ -2,8 +2,8 @@
 
 Each source has a target number of words. As often as the target holds the whole source, every document is
 taken (a complete epoch). The rest is drawn: a document gets the key -ln(u) / weight from a uniform hash u and
-its quality weight, and the smallest keys are taken until their words add up to the rest. The document that
-crosses the mark gives its first words only, so the sources meet their targets.
+its quality weight, and the smallest keys are taken until their words add up to the rest. Of the document that
+crosses the mark, ``mixture`` counts the words still due; ``mix`` passes documents on whole or not at all.
 
 A document's quality weight is the share of letters and white space in its text. Keys depend on the id and
 the text alone, so reruns agree.
@@ -117,16 +117,14 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixed documents, with all columns of ``docs``: each as often as it is taken. The document at a
-    source's mark comes with its first words only; where that is none of them, it stays out."""
+    """The mixed documents, with all columns of ``docs``: each as often as it is taken, and always whole. The document at a
+    source's mark is in if at least half of its words are due; so are rows that tie with it, or none of them."""
     measured = _measured(F.col("text"), F.col("doc_id"), _buckets(docs))
     sized = stored(docs.select("source", *_named(measured)), "sized-documents")
     whole = F.struct(*[F.col(c) for c in docs.columns])
     rows = _planned(docs.select("source", *_named(measured), whole.alias("row")), _plan(sized))
-    first_words = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*" + _WORD), F.lit(0)), 1, F.col("part").cast("int")), "")
-    cut = F.col("row").withField("text", first_words)
-    last = F.when((F.col("part") == F.col("size")) & (F.col("size") > 0), F.array("row")).when(F.col("part") > 0, F.array(cut))
-    copies = F.concat(F.array_repeat("row", F.col("epochs").cast("int")), F.coalesce(last, F.array().cast(rows.select(F.array("row")).schema[0].dataType)))
+    once_more = F.coalesce((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), F.lit(False))
+    copies = F.array_repeat("row", (F.col("epochs") + once_more.cast("int")).cast("int"))
     return rows.select(F.explode(copies).alias("row")).select("row.*")
 
 
