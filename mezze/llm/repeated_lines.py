@@ -12,7 +12,8 @@ Alike lines are linked to groups by union-find. Of each group the line that come
 position, stays, and all others are removed from their documents.
 
 Lines without a letter or digit always stay. A line shorter than a shingle is alike only to its exact copies. A
-null text stays null. Rows that share an id count as one document.
+null text stays null. Ids may be null or repeat: a line goes only where its very text was found to repeat an earlier line, and
+lines that rows with one id have at the same place do not count as earlier than each other.
 """
 
 from __future__ import annotations
@@ -238,22 +239,24 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = _join_groups(known.select("root", "line_key", F.col("n").alias("copies")), groups, "root", n_lines)
     firsts = stored(firsts.select("line_key", "first", F.col("copies").alias("n")), "first-places")
     later = _join_groups(touched, firsts, "line_key", n_lines).where(place != F.col("first"))
-    dropped = later.groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set("line_no").alias("dropped"))
+    dropped = later.groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set(F.struct("line_no", "line_key")).alias("dropped"))
     dropped = stored(dropped, "dropped-lines")
     # Documents that lose no line pass straight through. The others are merged, as their number grows with the corpus.
     id_key = F.xxhash64("doc_id")
     among = possibly_among(dropped.select(F.xxhash64("from_id")), dropped.count()).maybe(id_key)
     flagged = docs.withColumn("changed", among)
     changed = flagged.where("changed").join(dropped.hint("merge"), F.col("doc_id").eqNullSafe(F.col("from_id")), "left")
-    same = flagged.where("not changed").withColumn("dropped", F.lit(None).cast("array<int>"))
+    same = flagged.where("not changed").withColumn("dropped", F.lit(None).cast(dropped.schema["dropped"].dataType))
     rows = changed.select("doc_id", "text", "dropped").unionByName(same.select("doc_id", "text", "dropped"))
     split = F.split("text", "\n", -1)
-    kept = F.filter(split, lambda _, i: ~F.array_contains("dropped", i))
+    # Rows that share an id share this list, so a line must also have the text that was meant.
+    kept = F.filter(split, lambda line, i: ~F.array_contains("dropped", F.struct(i.alias("line_no"), F.xxhash64(line).alias("line_key"))))
+    rows = rows.select("doc_id", "text", F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"), F.when(F.col("dropped").isNotNull(), kept).alias("kept"))
     return rows.select(
         "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
+        "n_lines",
+        F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 
