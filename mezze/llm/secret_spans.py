@@ -12,12 +12,15 @@ is text becomes a layer. Lines of base64 are read one by one, and also joined, a
 
 Three kinds of secrets are told apart: values assigned to a name such as ``password`` or ``api_key``
 (``assign``), access key ids (``access``) and long hexadecimal numbers (``hex``). A null text counts as empty.
-Compressed data that unpacks to more than ``MAX_UNPACKED`` bytes is taken for a decompression bomb, not for text.
+Compressed data may have several members and any length: it is unpacked and scanned in pieces of about ``PIECE`` characters,
+each of which begins with the last ``OVERLAP`` ones of the piece before.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -29,14 +32,16 @@ from mezze.llm.tables import per_text
 from mezze.sources.tables import table_path
 
 KINDS = ("assign", "access", "hex")
-MAX_UNPACKED = 1 << 26
+PIECE = 1 << 22
+OVERLAP = 1 << 16
 _ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
+#: Only from the start of a run, and without going back in it: long runs have no line end.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _DIGIT = re.compile(r"[A-Za-z0-9+/_-]")
 #: How gzip and zlib data begin in base64.
 _PACKED = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
@@ -110,16 +115,28 @@ def _unpacks(data: bytes) -> bool:
     return True
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """What gzip or zlib data holds."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
-    try:
+def _unpacked(data: bytes) -> Iterator[str]:
+    """The text in gzip or zlib data, member after member. A long one comes in pieces that overlap."""
+    decoder, text, whole = codecs.getincrementaldecoder("utf-8")(), "", 0
+    while data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
         unpack = zlib.decompressobj(wbits=47)
-        out = unpack.decompress(data, MAX_UNPACKED)
-    except zlib.error:
-        return None
-    return out if unpack.eof else None
+        while not unpack.eof:
+            try:
+                part = decoder.decode(unpack.decompress(data, PIECE))
+            except (zlib.error, UnicodeDecodeError):
+                part = ""
+            data = unpack.unconsumed_tail
+            if _CONTROL.search(part) or not part and not unpack.eof:
+                data = b""  # no text, or cut short: what came before it remains
+                break
+            text += part
+            if len(text) > PIECE:
+                yield text
+                text, whole = text[-OVERLAP:], 0
+        else:
+            data, whole = unpack.unused_data, len(text)
+    if whole:
+        yield text[:whole]
 
 
 def _bytes(digits: str) -> bytes:
@@ -148,8 +165,7 @@ def _from_base64(digits: str, at: Sequence[int], end: int, origin: Origin) -> It
     for start in _PACKED.finditer(digits):
         # The beginning tells nearly always that it is no compressed data.
         if _unpacks(_bytes(digits[start.start() : start.start() + 1024])):
-            packed = _unpacked(_bytes(digits[start.start() :]))
-            if packed and (inner := _as_text(packed)):
+            for inner in _unpacked(_bytes(digits[start.start() :])):
                 yield inner, [_place(origin, at[start.start()], end)] * len(inner)
 
 
@@ -169,18 +185,24 @@ def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """All secrets of a text as (kind, start, end, layers around it), each span once with the fewest layers."""
     found: dict[tuple[str, int, int], int] = {}
-    work: list[tuple[str, Origin, tuple[str, ...]]] = [(text or "", None, ())]
-    done = set()
+    # Layers are unwrapped when their turn comes, so only those around the present one are held.
+    work: list[tuple[Iterator[tuple[str, Origin]], tuple[str, ...]]] = [(iter([(text or "", None)]), ())]
+    done: dict[tuple, int] = {}
     while work:
-        layer, origin, around = work.pop()
+        layers, around = work[-1]
+        if (unwrapped := next(layers, None)) is None:
+            work.pop()
+            continue
+        layer, origin = unwrapped
+        if origin is not None:
+            seen = (hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest(), origin[0], origin[-1])
+            if layer in around or done.get(seen, len(around) + 1) <= len(around):
+                continue
+            done[seen] = len(around)
         for kind, start, end in scan(layer):
             span = (kind, *_place(origin, start, end))
             found[span] = min(len(around), found.get(span, len(around)))
-        for inner, places in _layers(layer, origin):
-            seen = (inner, places[0], places[-1])
-            if inner != layer and inner not in around and seen not in done:
-                done.add(seen)
-                work.append((inner, places, (*around, layer)))
+        work.append((_layers(layer, origin), (*around, layer)))
     return sorted(((k, a, b, n) for (k, a, b), n in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
