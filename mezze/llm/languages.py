@@ -4,7 +4,7 @@ For each language a zstandard dictionary of raw text is gathered. A text belongs
 dictionary compresses it best. Texts are compressed in pieces, so that the dictionary counts from the first
 word to the last.
 
-A dictionary holds the first ``SNIPPET`` characters of at most ``SLOTS`` texts of its language; every text
+A dictionary holds ``SNIPPET`` characters, from any place, of at most ``SLOTS`` texts of its language; every text
 to identify is compressed whole. The score is the share of the best dictionary's saving that the second best
 does not reach: near zero where the margin is narrow. A null text, or one without any letter, is ``und``
 with score 0, and so is every text if no language was learned. Ties go to the language with more texts.
@@ -37,7 +37,9 @@ def learn_dictionaries(docs: DataFrame, slots: int = SLOTS) -> dict[str, bytes]:
         .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(1)), "doc_id")).alias("first"), F.count("*").alias("n"))
         .select("lang", F.col("first.doc_id").alias("doc_id"), "n")
     )
-    rows = known.select("doc_id", "lang", F.substring("text", 1, SNIPPET).alias("snippet")).join(F.broadcast(chosen), ["doc_id", "lang"])
+    # Texts may begin alike, with a header or licence; so the hash also chooses where the snippet starts.
+    start = (1 + F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - SNIPPET + 1, F.lit(1)))).cast("int")
+    rows = known.select("doc_id", "lang", F.substring(F.col("text"), start, F.lit(SNIPPET)).alias("snippet")).join(F.broadcast(chosen), ["doc_id", "lang"])
     snippets: dict[str, list[str]] = {}
     counts: dict[str, int] = {}
     for row in rows.orderBy("lang", "doc_id", "snippet").collect():
