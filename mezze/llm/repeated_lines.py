@@ -239,7 +239,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = _join_groups(known.select("root", "line_key", F.col("n").alias("copies")), groups, "root", n_lines)
     firsts = stored(firsts.select("line_key", "first", F.col("copies").alias("n")), "first-places")
     later = _join_groups(touched, firsts, "line_key", n_lines).where(place != F.col("first"))
-    dropped = later.groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set(F.struct("line_no", "line_key")).alias("dropped"))
+    dropped = later.groupBy(F.col("doc_id").alias("from_id")).agg(F.collect_set(F.xxhash64("line_no", "line_key")).alias("dropped"))
     dropped = stored(dropped, "dropped-lines")
     # Documents that lose no line pass straight through. The others are merged, as their number grows with the corpus.
     id_key = F.xxhash64("doc_id")
@@ -250,7 +250,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = changed.select("doc_id", "text", "dropped").unionByName(same.select("doc_id", "text", "dropped"))
     split = F.split("text", "\n", -1)
     # Rows that share an id share this list, so a line must also have the text that was meant.
-    kept = F.filter(split, lambda line, i: ~F.array_contains("dropped", F.struct(i.alias("line_no"), F.xxhash64(line).alias("line_key"))))
+    kept = F.filter(split, lambda line, i: ~F.array_contains("dropped", F.xxhash64(i, F.xxhash64(line))))
     rows = rows.select("doc_id", "text", F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"), F.when(F.col("dropped").isNotNull(), kept).alias("kept"))
     return rows.select(
         "doc_id",
