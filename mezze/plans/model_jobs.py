@@ -151,8 +151,11 @@ def load_or_train(spark: SparkSession, src: Inputs, model_path: str) -> tuple[Ra
 def model_bootstrap(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     src = inputs(spark, tables_dir)
     root = model_path or scratch_path(spark, "rating-model")
-    bundle, source = load_or_train(spark, src, root)
-    return score(bundle, src).withColumn("model_source", F.lit(source))
+    if model_store.complete_version(spark, root):
+        return score(model_store.load_model(spark, root), src).withColumn("model_source", F.lit("loaded"))
+    bundle, predicted = train_and_score(src)
+    model_store.save_model(spark, bundle, root)
+    return predicted.withColumn("model_source", F.lit("trained"))
 
 
 def prediction_report(bundle: RatingModel, src: Inputs, requests: DataFrame) -> DataFrame:
