@@ -149,6 +149,36 @@ def parse_entity_replies(replies: DataFrame) -> DataFrame:
     return staged.select(*keep, "parsed", *fields)
 
 
+def compare_models(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per language model and entity: how many of its replies parse, hold a value, and hold one that the request never mentions, and how
+    often it agrees with the other models' replies to the same request.
+
+    Agreement comes from counts of equal values per request, so replies are never paired, however often a request was retried.
+    """
+    asked = once_per_request(requests).select("request_id", F.lower("query").alias("asked"))
+    parsed = parse_entity_replies(replies).join(asked, "request_id")
+    values = F.explode(F.array(*[F.struct(F.lit(k).alias("entity"), F.col(k).alias("value")) for k in ENTITY_FIELDS]))
+    rows = parsed.select("request_id", "model", "parsed", "asked", values.alias("e")).select("*", "e.entity", F.lower("e.value").alias("value"))
+    is_set = tx.is_set(F.col("value"))
+    mentioned = F.coalesce(F.col("asked").contains(F.col("value")), F.lit(False))
+    counts = rows.groupBy("request_id", "entity", "model", F.coalesce(tx.strip(F.col("value")), F.lit("")).alias("compared")).agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count_if("parsed").alias("parsed"),
+        F.count_if(is_set).alias("set"),
+        F.count_if(is_set & ~mentioned).alias("invented"),
+    )
+
+    def total(*keys: str) -> Column:
+        return F.sum("parsed").over(Window.partitionBy("request_id", "entity", *keys))
+
+    pairs = counts.select("*", (total() - total("model")).alias("others"), (total("compared") - F.col("parsed")).alias("agreeing"))
+    return pairs.groupBy("model", "entity").agg(
+        *[F.sum(c).alias(f"n_{c}") for c in ("replies", "parsed", "set", "invented")],
+        F.sum(F.col("parsed") * F.col("others")).alias("n_compared"),
+        F.sum(F.col("parsed") * F.col("agreeing")).alias("n_agree"),
+    )
+
+
 def latest_reply(replies: DataFrame) -> DataFrame:
     """Per request, the reply with the largest replied_at (ties: the smallest reply text)."""
     w = Window.partitionBy("request_id").orderBy(F.col("replied_at").desc(), F.col("reply").asc_nulls_last())

@@ -119,6 +119,52 @@ def rating_backtest(spark: SparkSession, tables_dir: str, year: int = 2024) -> D
     return spark.createDataFrame(judged, "quarter_start date, n_train long, n long, rmse double, baseline_rmse double")
 
 
+def model_promotion(spark: SparkSession, tables_dir: str, model_path: str | None = None, periods=quarters(2024)[2:]) -> DataFrame:
+    """Retrain the rating model on what was known at the start of the last of ``periods``, and let it replace the saved one if
+    it predicts the ratings given in that period better.
+
+    Where ``model_path`` holds no model yet, one of the period before is fitted and saved first. A saved model that does not
+    know all of the catalog's cuisines and locations cannot score it: it has no error, and a candidate with one replaces it.
+    The candidate is saved as a new version, so the earlier one stays readable whenever a run fails.
+    """
+    src, root = inputs(spark, tables_dir), model_path or scratch_path(spark, "rating-model")
+    (earlier, _), (day, _) = periods[-2:]
+    codes = fe.fit_category_codes(src.catalog)
+
+    def matrices(periods, codes):
+        return cut_lineage(fe.matrices_as_of(src.catalog, src.reviews, src.users, src.trends, periods, codes))
+
+    def fitted(matrix: DataFrame) -> RatingModel | None:
+        n = matrix.count()
+        return RatingModel(codes, _fit(matrix), n) if n else None
+
+    first_run = model_store.complete_version(spark, root) is None
+    known = matrices(periods[-2:] if first_run else periods[-1:], codes)
+    if first_run and (first := fitted(md.matrix_of(known, earlier))):
+        model_store.save_model(spark, first, root)
+    matrix = md.matrix_of(known, day)
+    n_judged = matrix.where("actual is not null").count()
+    candidate = fitted(matrix)
+    saved = model_store.load_model(spark, root) if model_store.complete_version(spark, root) else None
+
+    def error(model: RatingModel | None) -> float | None:
+        now = RatingModel(codes, None).categories()
+        if not n_judged or model is None or any(set(new) - set(old) for new, old in zip(now, model.categories())):
+            return None
+        same = model.categories() == now
+        return md.later_errors(model.scorer, matrix if same else md.matrix_of(matrices(periods[-1:], model.codes), day))[1]
+
+    old, new = error(saved), error(candidate)
+    better = new is not None and (old is None or new < old)
+    if better:
+        model_store.save_model(spark, candidate, root)
+    rows = [
+        ("saved", saved.n_train if saved else 0, n_judged, old, not better),
+        ("candidate", candidate.n_train if candidate else 0, n_judged, new, better),
+    ]
+    return spark.createDataFrame(rows, "model string, n_train long, n long, rmse double, kept boolean")
+
+
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_score(inputs(spark, tables_dir))[1]
 

@@ -152,3 +152,35 @@ def extract_entities(spark: SparkSession, tables_dir: str, backend_factory: Call
 
     accepted = rq.accepted_search(tables.search_requests(spark, tables_dir))
     return entities.extract_entities(accepted, tables.restaurants(spark, tables_dir), backend_factory)
+
+
+EXTRACTION_MODEL_COMPARISON_SQL = f"""
+WITH {PARSE_SQL_CTE},
+asked AS (SELECT DISTINCT ON (request_id) request_id, query FROM search_requests),
+rows AS (
+  SELECT row_number() OVER () AS reply_no, request_id, query, model, coalesce(parsed, false) AS parsed,
+    unnest(['cuisine', 'location', 'price_range', 'ambiance', 'amenities']) AS entity,
+    unnest([cuisine, location, price_range, ambiance, amenities]) AS value
+  FROM parsed JOIN asked USING (request_id)
+),
+compared AS (
+  SELECT *, regexp_replace(lower(coalesce(value, '')), '^\\s+|\\s+$', '', 'g') AS plain FROM rows
+),
+counted AS (
+  SELECT model, entity, count(*) AS n_replies, count(*) FILTER (parsed) AS n_parsed, count(*) FILTER (value <> '') AS n_set,
+    count(*) FILTER (value <> '' AND NOT coalesce(contains(lower(query), lower(value)), false)) AS n_invented
+  FROM rows GROUP BY ALL
+),
+pairs AS (
+  SELECT a.model, a.entity, count(*) AS n_compared, count(*) FILTER (a.plain = b.plain) AS n_agree
+  FROM compared a JOIN compared b ON a.request_id = b.request_id AND a.entity = b.entity AND a.model <> b.model
+  WHERE a.parsed AND b.parsed GROUP BY ALL
+)
+SELECT model, entity, n_replies, n_parsed, n_set, n_invented, coalesce(n_compared, 0) AS n_compared, coalesce(n_agree, 0) AS n_agree
+FROM counted LEFT JOIN pairs USING (model, entity)
+"""
+
+
+def extraction_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the language models extract entities: replies that parse, values they invent, and agreement with each other."""
+    return rq.compare_models(tables.search_requests(spark, tables_dir), tables.entity_replies(spark, tables_dir))

@@ -22,6 +22,12 @@ COMPLETE_MARKER = "_COMPLETE"
 class RatingModel:
     codes: PipelineModel
     scorer: PipelineModel
+    #: The number of restaurants it was fitted on, if that was recorded.
+    n_train: int | None = None
+
+    def categories(self) -> list[list[str]]:
+        """The values of each encoded column, in the order of their codes."""
+        return [list(stage.labelsArray[0]) for stage in self.codes.stages[:-1]]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,6 +43,8 @@ def save_model(spark: SparkSession, bundle: RatingModel, root: str) -> str:
     bundle.scorer.write().save(f"{path}/scorer")
     fs, p, jvm = _fs(spark, path)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(p, COMPLETE_MARKER), False)
+    if bundle.n_train is not None:
+        out.writeBytes(str(bundle.n_train))
     out.close()
     return path
 
@@ -58,4 +66,8 @@ def load_model(spark: SparkSession, root: str) -> RatingModel:
     path = complete_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no complete rating model under {root}")
-    return RatingModel(PipelineModel.load(f"{path}/codes"), PipelineModel.load(f"{path}/scorer"))
+    fs, p, jvm = _fs(spark, path)
+    marker = fs.open(jvm.org.apache.hadoop.fs.Path(p, COMPLETE_MARKER))
+    n_train = marker.readLine()
+    marker.close()
+    return RatingModel(PipelineModel.load(f"{path}/codes"), PipelineModel.load(f"{path}/scorer"), int(n_train) if n_train else None)

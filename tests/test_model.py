@@ -160,3 +160,22 @@ def test_tuning_reads_all_tree_numbers_from_one_fit(spark, sf001, workdir):
         held = est.fit(rows.where(F.col("fold") != fold)).transform(rows.where(F.col("fold") == fold))
         errors.append(held.agg(F.avg((F.col("prediction") - F.col("target")) ** 2)).first()[0])
     assert math.isclose(got[(got.n_trees == 3) & (got.max_depth == 2)].cv_mse.iloc[0], np.mean(errors), rel_tol=1e-9)
+
+
+def test_promotion_keeps_the_better_model(spark, sf0001, workdir):
+    root = f"{workdir}/promoted"
+    first = {r.model: r for r in mj.model_promotion(spark, sf0001, root).collect()}
+    quarter = {r.quarter_start: r for r in mj.rating_backtest(spark, sf0001).collect()}
+    (earlier, _), (day, _) = mj.quarters(2024)[2:]
+    saved, candidate = first["saved"], first["candidate"]
+    assert saved.n_train == quarter[earlier].n_train and saved.rmse > 0
+    assert (candidate.n_train, candidate.n) == (quarter[day].n_train, quarter[day].n) and saved.n == candidate.n
+    assert math.isclose(candidate.rmse, quarter[day].rmse, rel_tol=1e-9)
+    assert candidate.kept == (candidate.rmse < saved.rmse) and saved.kept != candidate.kept
+    # The path now holds the kept model; trained again on the same data, the candidate is no better than itself.
+    kept = candidate if candidate.kept else saved
+    assert model_store.load_model(spark, root).n_train == kept.n_train
+    again = {r.model: r for r in mj.model_promotion(spark, sf0001, root).collect()}
+    assert math.isclose(again["saved"].rmse, kept.rmse, rel_tol=1e-9) and again["saved"].kept
+    none = mj.model_promotion(spark, sf0001, f"{workdir}/none", mj.quarters(2019)[2:]).collect()
+    assert [tuple(r) for r in none] == [("saved", 0, 0, None, True), ("candidate", 0, 0, None, False)]

@@ -19,6 +19,7 @@ CASES = [
     ("request_validation", rj.request_validation, rj.REQUEST_VALIDATION_SQL, ["endpoint", "request_id"]),
     ("parse_entity_replies", rj.parse_entity_replies, rj.PARSE_ENTITY_REPLIES_SQL, None),
     ("rewrite_queries", rj.rewrite_queries, rj.REWRITE_QUERIES_SQL, ["request_id"]),
+    ("extraction_model_comparison", rj.extraction_model_comparison, rj.EXTRACTION_MODEL_COMPARISON_SQL, ["model", "entity"]),
     ("filter_cuisine", fj.filter_cuisine, fj.FILTER_CUISINE_SQL, None),
     ("filter_location", fj.filter_location, fj.FILTER_LOCATION_SQL, None),
     ("filter_price", fj.filter_price, fj.FILTER_PRICE_SQL, None),
