@@ -6,8 +6,8 @@ stays a valid card number of its scheme, a date stays a date. The permutation de
 the value alone, so equal values stay linked across documents, however they are written, while different
 ones stay apart.
 
-What is permuted: the digits of a card but its first two, with a new check digit; the last ten digits of a
-telephone number; the last three parts of a network address; the day within 1902 to 2097; the digits of a
+What is permuted: the digits of a card but its first two, with a new check digit; the ten digits of a North American
+telephone number, and the last seven of any other, which leaves its country and area; the last three parts of a network address; the day within 1902 to 2097; the digits of a
 social security number but its first; letters and digits before the @ of an address. What fails its
 validation, such as a number with a wrong check digit, is no personal data and stays.
 
@@ -15,17 +15,25 @@ A card number may stand among other numbers, such as its expiry date or security
 the check as a whole, its parts that begin and end with a number are tested too. In such a part every number has
 three digits or more, as on a card.
 
+Telephone numbers are those with a plus sign, those with an area code that begins with zero, and ten digits in the North American
+form. Their digits may be parted by single spaces, dots or hyphens. Bare digits within a word, such as a hexadecimal one, are none.
+
+The key comes from the caller, or from the session setting ``KEY_SETTING``. Without either a random one is drawn: values are then
+linked within the run only, and nobody can undo the pseudonyms.
+
 A null text stays null. Everything is computed in SQL expressions, row by row, without a shuffle.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mezze.sources.tables import table_path
 
-KEY = "change-this-key"
+KEY_SETTING = "spark.mezze.pseudonymKey"
 ROUNDS = 8
 FIRST_DAY = "1902-01-01"
 #: The days from 1902 to 2097 are 147 * 487.
@@ -34,7 +42,16 @@ DAY_RADICES = (147, 487)
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\d/-])"
-PHONE = r"(?:(?<![\d+])\+\d{1,3}[ .-]?)?(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+#: Three, three and four digits, as in North America.
+GROUPED = r"(?:(?<![\d+])\+\d{1,3}[ .-]?)?(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+#: With a plus sign; a network address or date behind the number is no part of it.
+INTERNATIONAL = r"(?<![\w+])\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:(?: (?!\d+[./]\d)|[.-])?\d){5,12}(?!\d)"
+#: Not within a longer word, nor within a row of number groups such as that of a card.
+NATIONAL = (
+    r"(?<![\w.+/=-])(?<!\d{3}[ -])(?:\(0[1-9]\d{0,3}\) ?\d{3,4}[ -]?\d{3,4}|0[1-9]\d{0,3}[ /-]\d{3,4}[ -]?\d{3,4}|0[1-9]\d{8,9}"
+    r"|[2-9]\d{2}[2-9]\d{6}|[2-9]\d{2} [2-9]\d{2} \d{4})(?![\w/=+-]|\.\d| \d{3})"
+)
+PHONE = f"{GROUPED}|{INTERNATIONAL}|{NATIONAL}"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)"
 NO_CARD = "|".join((EMAIL, ADDRESS, DATE, PHONE, SOCIAL))
@@ -109,14 +126,22 @@ def _new_card(written: Column, key: str) -> Column:
 
 def _new_phone(written: Column, key: str) -> Column:
     digits = _digits(written)
-    country = F.slice(digits, F.lit(1), F.size(digits) - 10)
+
+    def renewed(n: int, new: Column) -> Column:
+        return _refill(written, _as_signs(F.concat(F.slice(digits, F.lit(1), F.size(digits) - n), new)), r"\d")
+
     local = F.slice(digits, F.size(digits) - 9, F.lit(10))
     # Area and exchange codes start with 2 to 9, and stay among these; 0 and 1 stay among themselves.
     leads = lambda i: (i == 0) | (i == 3)
     low = F.transform(local, lambda d, i: F.when(leads(i) & (d >= 2), F.lit(2)).otherwise(F.lit(0)))
     radices = F.transform(local, lambda d, i: F.when(leads(i), F.when(d >= 2, F.lit(8)).otherwise(F.lit(2))).otherwise(F.lit(10)))
     moved = _feistel(F.zip_with(local, low, lambda d, b: d - b), radices, key, "phone")
-    return _refill(written, _as_signs(F.concat(country, F.zip_with(moved, low, lambda d, b: d + b))), r"\d")
+    alone = ~written.startswith("+") & (F.size(digits) == 10) & ((F.get(digits, F.lit(0)) != 0) | _whole(GROUPED, written))
+    american = alone | written.startswith("+1") & (F.size(digits) == 11)
+    # The same number has a country code in one text and a zero in another; its last seven digits are the same.
+    last = F.slice(digits, F.size(digits) - 6, F.lit(7))
+    other = _feistel(last, F.transform(last, lambda _: F.lit(10)), key, "subscriber")
+    return F.when(american, renewed(10, F.zip_with(moved, low, lambda d, b: d + b))).otherwise(renewed(7, other))
 
 
 def _new_social(written: Column, key: str) -> Column:
@@ -168,7 +193,7 @@ def _whole(pattern: str, written: Column) -> Column:
     return written.rlike(f"^(?:{pattern})$")
 
 
-def pseudonym(written: Column, key: str = KEY) -> Column:
+def pseudonym(written: Column, key: str) -> Column:
     """The pseudonym of one value that matches ``PERSONAL``, or null if it fails its validation."""
     in_range = F.datediff(_day(written), F.lit(FIRST_DAY).cast("date")).between(0, DAY_RADICES[0] * DAY_RADICES[1] - 1)
     return (
@@ -200,8 +225,9 @@ def _personal(text: Column, found: Column) -> Column:
     return F.when(F.size(like_cards) > F.size(valid), named).otherwise(F.lit(PERSONAL))
 
 
-def pseudonymise(docs: DataFrame, key: str = KEY) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and how many values were. Returns doc_id, text and n_replaced."""
+    key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     # All personal data has a digit or an @; looking for one first spares most texts the long pattern.
     found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
     found = docs.select("doc_id", "text", found.alias("found"))
