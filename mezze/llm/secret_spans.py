@@ -23,7 +23,9 @@ import codecs
 import hashlib
 import re
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +54,20 @@ _TEXT = re.compile(
 )
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
-#: For each character of a layer the span of the document it came from; None for the document itself.
-Origin = list[tuple[int, int]] | None
+
+class Places(NamedTuple):
+    """Where in the document each character of a layer came from, in 16 bytes a character."""
+
+    starts: array
+    ends: array
+
+    def add(self, span: tuple[int, int], times: int = 1) -> None:
+        self.starts.extend(array("q", span[:1]) * times)
+        self.ends.extend(array("q", span[1:]) * times)
+
+
+#: None for the document itself.
+Origin = Places | None
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -66,26 +80,32 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _place(origin: Origin, start: int, end: int) -> tuple[int, int]:
-    return (start, end) if origin is None else (origin[start][0], max(o[1] for o in origin[start:end]))
+    return (start, end) if origin is None else (origin.starts[start], max(origin.ends[start:end]))
 
 
 def _unescaped(text: str, origin: Origin, pattern: re.Pattern, step: int, decode) -> tuple[str, Origin] | None:
     """``text`` with all runs of escapes decoded; ``step`` characters make a byte or code unit."""
-    parts, places, at = [], [], 0
+    parts, places, at = [], Places(array("q"), array("q")), 0
+
+    def copy(start: int, end: int) -> None:
+        places.starts.extend(array("q", range(start, end)) if origin is None else origin.starts[start:end])
+        places.ends.extend(array("q", range(start + 1, end + 1)) if origin is None else origin.ends[start:end])
+
     for run in pattern.finditer(text):
         try:
             decoded, widths = decode(run[0])
         except ValueError:
             continue
         parts += [text[at : run.start()], decoded]
-        places += [_place(origin, i, i + 1) for i in range(at, run.start())]
+        copy(at, run.start())
         at = run.start()
         for width in widths:
-            places.append(_place(origin, at, at + width * step))
+            places.add(_place(origin, at, at + width * step))
             at += width * step
     if not parts:
         return None
-    return "".join([*parts, text[at:]]), places + [_place(origin, i, i + 1) for i in range(at, len(text))]
+    copy(at, len(text))
+    return "".join([*parts, text[at:]]), places
 
 
 def _from_url(run: str) -> tuple[str, list[int]]:
@@ -150,10 +170,10 @@ def _from_base64(digits: str, at: Sequence[int], end: int, origin: Origin) -> It
 
     def layer(inner: str, first: int, skipped: int) -> tuple[str, Origin]:
         # Byte k lies in the characters from 4k/3 on; a letter may have several bytes.
-        places, k = [], skipped
+        places, k = Places(array("q"), array("q")), skipped
         for c in inner:
             n = len(c.encode())
-            places.append(_place(origin, at[first + k * 4 // 3], at[first - (-(k + n) * 4 // 3) - 1] + 1))
+            places.add(_place(origin, at[first + k * 4 // 3], at[first - (-(k + n) * 4 // 3) - 1] + 1))
             k += n
         return inner, places
 
@@ -166,7 +186,9 @@ def _from_base64(digits: str, at: Sequence[int], end: int, origin: Origin) -> It
         # The beginning tells nearly always that it is no compressed data.
         if _unpacks(_bytes(digits[start.start() : start.start() + 1024])):
             for inner in _unpacked(_bytes(digits[start.start() :])):
-                yield inner, [_place(origin, at[start.start()], end)] * len(inner)
+                places = Places(array("q"), array("q"))
+                places.add(_place(origin, at[start.start()], end), len(inner))
+                yield inner, places
 
 
 def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
@@ -178,7 +200,7 @@ def _layers(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
     for run in _BASE64.finditer(text):
         yield from _from_base64(run[0].rstrip("="), range(*run.span()), run.end(), origin)
     for run in _WRAPPED.finditer(text):
-        places = [run.start() + m.start() for m in _DIGIT.finditer(run[0])]
+        places = array("q", (run.start() + m.start() for m in _DIGIT.finditer(run[0])))
         yield from _from_base64("".join(_DIGIT.findall(run[0])), places, run.end(), origin)
 
 
@@ -195,7 +217,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
             continue
         layer, origin = unwrapped
         if origin is not None:
-            seen = (hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest(), origin[0], origin[-1])
+            seen = (hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest(), origin.starts[0], origin.ends[0], origin.starts[-1], origin.ends[-1])
             if layer in around or done.get(seen, len(around) + 1) <= len(around):
                 continue
             done[seen] = len(around)

@@ -3,7 +3,7 @@
 Which pair to merge next comes from a segment tree over the ranks of a word's adjacent pairs: its root is the
 leftmost pair of the lowest rank. After a merge three leaves change, and just their paths to the root are
 renewed, until no pair can be merged. The trees of many words stand side by side in one array, so each step
-is taken for all of them at once; a word's encoding is remembered for as long as the task runs.
+is taken for all of them at once; where few words have about the same length, as very long ones do, each has a tree of its own. A word's encoding is remembered for as long as the task runs.
 
 The vocabulary file is in the format of the ``tokenizers`` library and holds a BPE model whose words end in a
 suffix, with text put in composed form and lower case and white space dropped. Special tokens written out in
@@ -31,6 +31,8 @@ from mezze.sources.tables import table_path
 VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
 TREE_CELLS = 1 << 21
+#: Up to so many words of about the same length are merged one by one.
+FEW = 32
 _NONE = np.iinfo(np.int64).max
 
 
@@ -59,6 +61,7 @@ class WordBpe:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        self.ranks = dict(zip(keys.tolist(), range(len(keys))))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in (vocab | self.special).items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -104,6 +107,10 @@ class WordBpe:
             step = max(1, TREE_CELLS // width)
             for at in range(0, len(alike), step):
                 some = alike[at : at + step]
+                if len(some) <= FEW:
+                    for k in some.tolist():
+                        out[k] = self._merge_alone(words[k], width)
+                    continue
                 for k, ids in zip(some.tolist(), self._merge_side_by_side([words[k] for k in some], lengths[some], width)):
                     out[k] = ids
         return out
@@ -147,6 +154,42 @@ class WordBpe:
         data = flat[kept].astype("<u4").tobytes()
         return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _merge_alone(self, word: bytes, width: int) -> bytes:
+        ids = [*self.inner[np.frombuffer(word[:-1], np.uint8)].tolist(), int(self.final[word[-1]])]
+        n, size, ranks = len(ids), self.size, self.ranks
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+
+        def leaf(left: int, right: int) -> int:
+            rank = ranks.get(ids[left] * size + ids[right]) if right < n else None
+            return _NONE if rank is None else rank * width + left
+
+        tree = [_NONE] * width + [leaf(i, i + 1) for i in range(n)] + [_NONE] * (width - n)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def renew(position: int, lowest: int) -> None:
+            node = position + width
+            tree[node] = lowest
+            while node > 1:
+                lowest = min(lowest, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == lowest:  # nothing changes above
+                    return
+                tree[node] = lowest
+
+        while tree[1] < _NONE:
+            rank, left = divmod(tree[1], width)
+            right = after[left]
+            following = after[left] = after[right]
+            if following < n:
+                before[following] = left
+            ids[left], ids[right] = int(self.merged[rank]), -1
+            renew(right, _NONE)
+            renew(left, leaf(left, following))
+            if before[left] >= 0:
+                renew(before[left], leaf(before[left], left))
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     @staticmethod
     def _renew(tree: np.ndarray, rows: np.ndarray, position: np.ndarray, leaf: np.ndarray, width: int) -> None:
         node = position + width
