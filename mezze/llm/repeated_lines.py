@@ -3,10 +3,11 @@
 Two lines are alike if the Jaccard similarity of their character shingles is ``SIMILARITY`` or more. Per line a
 MinHash signature is cut into bands; alike lines share at least one band with a probability of 99.8 % at the
 threshold, and more above it. Exact copies are found first, and count as one line here. Of the band keys only those
-that a Bloom filter finds possibly repeated are shuffled. All different lines of a bucket are compared with each other by
-their exact similarity, so nothing is missed there, however large the bucket. A bucket of more than ``BLOCK`` lines is
-dealt into parts of about that size, and each pair of parts is compared on its own: no task holds a whole bucket, but the
-comparisons grow with the square of its different lines.
+that a Bloom filter finds possibly repeated are shuffled. The different lines of a bucket are compared by their exact
+similarity. In buckets of more than ``BLOCK`` lines, such as those of a common template, only lines that share one of their rarest
+shingles are: alike lines have too many in common to differ in all of these, so none is missed. Where more than
+``BLOCK`` lines share such a shingle, they are dealt into parts of about that size, and each pair of parts is compared on
+its own, so no task holds them all.
 
 Alike lines are linked to groups by union-find. Of each group the line that comes first, by doc_id and
 position, stays, and all others are removed from their documents.
@@ -37,6 +38,7 @@ ROWS = 4
 BLOCK = 512
 FEW = 24
 HEAVY = 1000
+COUNTERS = 1 << 20  # for the frequencies of shingles, 8 MB
 _CHUNK_CHARS = 1 << 18
 _COLUMNS = 1 << 12
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * ROWS, 2), dtype=np.uint32) | np.uint32(1)
@@ -197,6 +199,47 @@ def _crowded(members: DataFrame) -> DataFrame:
     return stored(_join_groups(members, chosen, "bucket", members.count()), "shared-members")
 
 
+def _shingle_codes(line: str) -> np.ndarray:
+    """A hash for each different shingle of a line."""
+    places = {line[i : i + SHINGLE]: i for i in range(max(len(line) - SHINGLE + 1, 1))}
+    return _shingle_hashes(line)[list(places.values())]
+
+
+def _counted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the task's lines fall to each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for line in batch.column("line").to_pylist():
+            np.add.at(counts, _shingle_codes(line) % COUNTERS, 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"counter": pa.array(used.astype(np.int32)), "n": pa.array(counts[used])})
+
+
+def by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """(bucket, line_key) for the rarest shingles of each line of ``texts`` (line_key, line): alike lines share a bucket.
+
+    Of a line with n shingles an alike one has SIMILARITY * n or more. So in any order that all lines keep to, the first
+    shingle that both have comes before all but that many of them. The order here is by frequency, read from a table of
+    fixed size; shingles that share a counter only make the order, and so the buckets, a little worse.
+    """
+    counted = texts.select("line").mapInArrow(_counted_shingles, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(COUNTERS, np.int64)
+    table[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    frequency = texts.sparkSession.sparkContext.broadcast(table)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = [np.zeros(0, np.int64)]
+            for line in batch.column("line").to_pylist():
+                codes = _shingle_codes(line)
+                codes = codes[np.lexsort((codes, frequency.value[codes % COUNTERS]))]
+                first.append(np.unique(codes[: len(codes) - int(SIMILARITY * len(codes)) + 1]).astype(np.int64))
+            keys = np.repeat(batch.column("line_key").to_numpy(), [len(x) for x in first[1:]])
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.concatenate(first)), "line_key": pa.array(keys)})
+
+    return texts.mapInArrow(rarest, "bucket long, line_key long")
+
+
 def alike_links(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """Links (a, b) between the keys of alike but different lines. ``lines`` has line_key and line, ``signed`` line_key
     and bands. Both hold every line once; a few more copies do no harm."""
@@ -206,6 +249,9 @@ def alike_links(lines: DataFrame, signed: DataFrame) -> DataFrame:
     wanted = members.select("line_key").distinct()
     among = possibly_among(wanted, wanted.count()).maybe(F.col("line_key"))
     texts = stored(lines.select("line_key", "line").where(among).dropDuplicates(["line_key"]), "candidate-lines")
+    crowd = members.where(F.col("n") > BLOCK).select("line_key").distinct()
+    rare = by_rare_shingles(stored(texts.join(crowd.hint("merge"), "line_key", "left_semi"), "crowded-lines"))
+    members = members.where(F.col("n") <= BLOCK).unionByName(_crowded(stored(rare, "rare-shingles")))
     n_parts = F.ceil(F.col("n") / BLOCK)
     dealt = members.withColumn("part", F.pmod(F.xxhash64("line_key"), n_parts))
     # Every part meets every other one, and itself.
