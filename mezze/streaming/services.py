@@ -16,6 +16,7 @@ from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import discovery
 from mezze.operators import requests as rq
+from mezze.session import cut_lineage
 from mezze.streaming.sinks import DailySink, day_of
 
 
@@ -85,13 +86,12 @@ def _answer_once(rows: DataFrame, sink: DailySink, answer: Callable[[DataFrame],
     """Answer each request that the sink holds no answer to."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        stamped = batch.dropDuplicates(["request_id"]).withColumn("day", day_of(F.col("received_at"))).persist()
+        # Checkpoints have as many partitions as their rows need; cached rows would keep those of the shuffle, and so would all that follows.
+        stamped = cut_lineage(batch.dropDuplicates(["request_id"]).withColumn("day", day_of(F.col("received_at"))))
         done = sink.read(_days(stamped).__contains__).select("request_id")
-        new = stamped.join(done, "request_id", "left_anti").persist()
+        new = cut_lineage(stamped.join(done, "request_id", "left_anti"))
         if not new.isEmpty():
             sink.write(answer(new.drop("day")).join(new.select("request_id", "day"), "request_id"), epoch_id)
-        new.unpersist()
-        stamped.unpersist()
 
     return _run(rows, write, checkpoint)
 
