@@ -204,18 +204,25 @@ def model_bootstrap(spark: SparkSession, tables_dir: str, model_path: str | None
     return predicted.withColumn("model_source", F.lit("trained"))
 
 
-def prediction_report(bundle: RatingModel, src: Inputs, requests: DataFrame) -> DataFrame:
-    """One row per accepted request: status, name, predicted and actual rating, confidence."""
-    wanted = requests.select("request_id", "restaurant_id")
-    ids = wanted.select("restaurant_id").distinct()
+def restaurant_ratings(bundle: RatingModel, src: Inputs, ids: DataFrame | None = None) -> DataFrame:
+    """Name, predicted and actual rating of each catalog restaurant, or of those in ``ids.restaurant_id``."""
     preds = score(bundle, src, ids=ids).withColumnRenamed("id", "restaurant_id")
-    actual = (
-        src.reviews.join(ids, "restaurant_id", "left_semi")
-        .groupBy("restaurant_id")
-        .agg(F.avg("rating").alias("_actual"), F.count(F.lit(1)).alias("_n"))
-    )
+    reviews = src.reviews if ids is None else src.reviews.join(ids, "restaurant_id", "left_semi")
+    actual = reviews.groupBy("restaurant_id").agg(F.avg("rating").alias("_actual"), F.count(F.lit(1)).alias("_n"))
     names = src.catalog.select(F.col("id").alias("restaurant_id"), F.col("name").alias("restaurant_name"), F.lit(True).alias("_listed"))
-    j = wanted.join(names, "restaurant_id", "left").join(preds, "restaurant_id", "left").join(actual, "restaurant_id", "left")
+    names = names if ids is None else names.join(ids, "restaurant_id", "left_semi")
+    return names.join(preds, "restaurant_id", "left").join(actual, "restaurant_id", "left")
+
+
+def prediction_report(bundle: RatingModel, src: Inputs, requests: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """One row per accepted request: status, name, predicted and actual rating, confidence.
+
+    Who reports on many small sets of requests passes the stored ``restaurant_ratings`` of the whole catalog, so that reviews are read once.
+    """
+    wanted = requests.select("request_id", "restaurant_id")
+    if ratings is None:
+        ratings = restaurant_ratings(bundle, src, wanted.select("restaurant_id").distinct())
+    j = wanted.join(ratings, "restaurant_id", "left")
     ok = F.coalesce(F.col("_listed"), F.lit(False))
     actual_r = F.round(F.col("_actual"), 2)
     n = F.coalesce(F.col("_n"), F.lit(0))

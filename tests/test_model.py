@@ -179,3 +179,11 @@ def test_promotion_keeps_the_better_model(spark, sf0001, workdir):
     assert math.isclose(again["saved"].rmse, kept.rmse, rel_tol=1e-9) and again["saved"].kept
     none = mj.model_promotion(spark, sf0001, f"{workdir}/none", mj.quarters(2019)[2:]).collect()
     assert [tuple(r) for r in none] == [("saved", 0, 0, None, True), ("candidate", 0, 0, None, False)]
+
+
+def test_reports_from_stored_ratings_read_no_reviews(spark):
+    ratings = spark.createDataFrame([(1, "a", True, 3.456, 4.0, 11), (2, "b", True, 2.0, None, None)],
+                                    "restaurant_id long, restaurant_name string, _listed boolean, predicted_rating double, _actual double, _n long")
+    asked = spark.createDataFrame([(10, 1), (11, 2), (12, 3)], "request_id long, restaurant_id long")
+    got = sorted(map(tuple, mj.prediction_report(None, None, asked, ratings).collect()))
+    assert got == [(10, 1, "ok", "a", 3.46, 4.0, "High"), (11, 2, "ok", "b", 2.0, None, "Low"), (12, 3, "not_found", None, None, None, None)]
