@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mezze import schemas
 from mezze.operators import activity as act
 from mezze.operators import requests as rq
+from mezze.session import cut_lineage
 from mezze.streaming.sinks import DailySink, day_of
 
 DECISION_SCHEMA = (
@@ -39,15 +40,16 @@ def accepted_stream(search: DataFrame, predict: DataFrame, max_id: int | None) -
 def revised_decisions(new: DataFrame, decided: DataFrame, limits: dict[str, int] | None = None,
                       window_seconds: float = act.WINDOW_SECONDS) -> DataFrame:
     """Decisions for ``new`` requests and for those in ``decided`` that they may change."""
-    new = new.dropDuplicates(list(_KEYS)).join(decided, list(_KEYS), "left_anti").select(*_REQUEST)
+    new = cut_lineage(new.dropDuplicates(list(_KEYS)).join(decided, list(_KEYS), "left_anti").select(*_REQUEST))
     since = new.groupBy("client_id").agg(F.min("received_at").alias("since"))
     window = F.make_dt_interval(secs=F.lit(float(window_seconds)))
     near = decided.join(since, "client_id").where(F.col("received_at") > F.col("since") - window)
     # Before the earliest new request only admitted ones count, and judged again they are admitted again.
     judged_again = near.where((F.col("received_at") >= F.col("since")) | F.col("admitted"))
-    rows = judged_again.select(*_REQUEST, (F.col("received_at") >= F.col("since")).alias("open")).unionByName(
+    # Stored, because the audit goes over its rows several times and would read back the decisions each time.
+    rows = cut_lineage(judged_again.select(*_REQUEST, (F.col("received_at") >= F.col("since")).alias("open")).unionByName(
         new.withColumn("open", F.lit(True))
-    )
+    ))
     judged = act.rate_limit_audit(rows, limits, window_seconds).select(*_KEYS, "window_count", "admitted")
     return rows.where("open").join(judged, list(_KEYS)).select(
         "endpoint", "request_id", "client_id", "received_at", "window_count", "admitted", "thread_id", "query"
